@@ -142,17 +142,19 @@ WHERE filename NOT IN (SELECT filename FROM ingestion_ledger WHERE success)
 """
 
 LEDGER_CURRENT_SQL = """
-SELECT filename,
-       arg_max(success, (success, attempted_at)) AS success,
-       CAST(arg_max(n_records, (success, attempted_at)) AS BIGINT) AS n_records,
-       arg_max(error_message, (success, attempted_at)) AS error_message,
-       arg_max(attempted_at, (success, attempted_at)) AS attempted_at,
-       CAST(COUNT(*) AS BIGINT) AS attempts
-FROM ingestion_ledger GROUP BY filename
+WITH state AS (
+  SELECT filename,
+         arg_max({'success': success, 'n_records': n_records, 'error_message': error_message,
+                  'attempted_at': attempted_at}, (success, attempted_at)) AS s,
+         CAST(COUNT(*) AS BIGINT) AS attempts
+  FROM ingestion_ledger GROUP BY filename)
+SELECT filename, s.success AS success, CAST(s.n_records AS BIGINT) AS n_records,
+       s.error_message AS error_message, s.attempted_at AS attempted_at, attempts
+FROM state
 """
 
 FAILED_FILES_SQL = """
 SELECT filename, CAST(COUNT(*) AS BIGINT) AS attempts,
-       arg_max(error_message, attempted_at) AS last_error, MAX(attempted_at) AS last_attempt
+       arg_max({'e': error_message}, attempted_at).e AS last_error, MAX(attempted_at) AS last_attempt
 FROM ingestion_ledger GROUP BY filename HAVING NOT bool_or(success)
 """
