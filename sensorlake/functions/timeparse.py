@@ -64,10 +64,19 @@ def parse_timestamp(col) -> Column:
 
 def local_seconds(col, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> Column:
     """Raw time text to local wall-clock epoch seconds, fraction dropped."""
-    micros = parse_timestamp_micros(col)
+    return micros_to_local_seconds(parse_timestamp_micros(col), offset_minutes)
+
+
+def micros_to_local_seconds(micros: Column, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> Column:
+    """UTC epoch microseconds to local wall-clock epoch seconds, fraction dropped."""
     return F.floor(micros / F.lit(1_000_000)) + F.lit(offset_minutes * 60)
 
 
+def seconds_to_date(seconds: Column) -> Column:
+    """Calendar date of wall-clock epoch seconds."""
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
 def format_seconds(seconds: Column) -> Column:
     """Wall-clock epoch seconds as ``YYYY-MM-DDTHH:MM:SS`` text."""
     return F.date_format(F.timestamp_seconds(seconds), _TEXT_FORMAT)
@@ -80,7 +89,7 @@ def local_text(col, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> Column:
 
 def local_date(col, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> Column:
     """Local calendar date of a raw time (days turn at 18:30 UTC)."""
-    return F.date_from_unix_date(F.floor(local_seconds(col, offset_minutes) / 86400).cast("int"))
+    return seconds_to_date(local_seconds(col, offset_minutes))
 
 
 def parse_wallclock_seconds(col) -> Column:
