@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from sensorlake.schemas import SERIES
 
 # Row order inside a series: local time text, then value, then battery level.
-ORDER = [
-    F.asc_nulls_last("timestamp"),
-    F.asc_nulls_last("value"),
-    F.asc_nulls_last("battery_level"),
-]
+ORDER_COLUMNS = ["timestamp", "value", "battery_level"]
+
+
+def row_order() -> list:
+    """Sort expressions of the row order inside a series, missing values last."""
+    return [F.asc_nulls_last(c) for c in ORDER_COLUMNS]
 
 
 def daily_means(df: DataFrame, keys: list[str] = SERIES) -> DataFrame:
@@ -39,7 +40,7 @@ def with_rolling_avg(
 
     The frame counts rows, not days, and crosses dates.
     """
-    w = Window.partitionBy(*keys).orderBy(*ORDER).rowsBetween(-(rows - 1), 0)
+    w = Window.partitionBy(*keys).orderBy(*row_order()).rowsBetween(-(rows - 1), 0)
     return df.withColumn(name, F.avg("calibrated_value").over(w))
 
 
@@ -66,5 +67,5 @@ def with_rolling_days(
 
 def with_position(df: DataFrame, keys: list[str] = ["source_file"]) -> DataFrame:
     """Number rows from 1 within each file in the store's write order."""
-    w = Window.partitionBy(*keys).orderBy(*ORDER, "sensor_id", "reading_type")
+    w = Window.partitionBy(*keys).orderBy(*row_order(), "sensor_id", "reading_type")
     return df.withColumn("position", F.row_number().over(w).cast("long"))
