@@ -16,7 +16,14 @@ from sensorlake.operators.timeseries import (
 )
 from sensorlake.plans.tables import table
 from sensorlake.schemas import SERIES, STORED_COLUMNS
-from sensorlake.sources.store import select_dates
+from sensorlake.session import scratch_path
+from sensorlake.sources.store import (
+    read_report_csv,
+    read_store,
+    select_dates,
+    write_partitioned,
+    write_report_csv,
+)
 
 # The local date the report and scan jobs use when asked for a fixed day.
 EXAMPLE_DAY = dt.date(2024, 3, 20)
@@ -110,3 +117,20 @@ def report_latest(spark: SparkSession, folder: str) -> DataFrame:
 def report_as_of(spark: SparkSession, folder: str, as_of: dt.date = EXAMPLE_DAY) -> DataFrame:
     """Quality report over one local date."""
     return quality.quality_report(select_dates(stored(spark, folder), "today", as_of=as_of))
+
+
+def store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the processed readings as a partitioned store and read it back.
+
+    The store goes to a fresh folder under the session's checkpoint root.
+    """
+    path = scratch_path(spark, "store")
+    write_partitioned(stored(spark, folder), path)
+    return read_store(spark, path)
+
+
+def report_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the all-dates quality report as one CSV file and read it back."""
+    path = scratch_path(spark, "report")
+    write_report_csv(report_all(spark, folder), path)
+    return read_report_csv(spark, path)

@@ -55,6 +55,9 @@ _COLS = "source_file, sensor_id, timestamp, reading_type, value, battery_level,
 LATEST_ROWS_SQL = f"SELECT {_COLS} FROM ({_LATEST})"
 ROWS_AS_OF_SQL = f"SELECT {_COLS} FROM ({_AS_OF})"
 
+# Every stored row, as a written store reads back.
+STORED_ROWS_SQL = f"SELECT {_COLS} FROM processed_readings"
+
 TYPE_PROFILE_SQL = f"WITH sel AS ({_ALL}) {_TYPES}"
 
 SENSOR_TIME_BOUNDS_SQL = f"""

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.schemas import STORE_PARTITIONS, STORED, STORED_COLUMNS
+from sensorlake.schemas import REPORT_COLUMNS, STORE_PARTITIONS, STORED, STORED_COLUMNS
+from sensorlake.sources import landing
 
 SCOPES = ("all", "today", "latest")
 
@@ -37,14 +38,13 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None
     dynamic: only partitions present in ``df`` are replaced, the rest stay.
     An empty ``df`` writes no partition.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     data_cols = [c for c in df.columns if c not in STORE_PARTITIONS]
     (
         df.select(*data_cols, *STORE_PARTITIONS)
         .repartition(*STORE_PARTITIONS)
         .sortWithinPartitions(*STORE_PARTITIONS, F.asc_nulls_last("timestamp"))
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*STORE_PARTITIONS)
         .option("compression", "gzip")
         .parquet(path)
@@ -66,3 +66,61 @@ def read_store(spark: SparkSession, path: str, schema=STORED, ignore_corrupt: bo
 def store_partitions(spark: SparkSession, path: str) -> DataFrame:
     """(date, source_file) pairs the store holds; reads footers only."""
     return read_store(spark, path).select("date", "source_file").distinct()
+
+
+def store_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every data file of the store, as (filename, path), from Spark's file index."""
+    files = read_store(spark, path).inputFiles()
+    rows = [(f.rsplit("/", 1)[-1], f) for f in files]
+    return spark.createDataFrame(rows, "filename string, path string")
+
+
+def unreadable_files(spark: SparkSession, path: str) -> DataFrame:
+    """Store files that do not decode in full, with the error each one raised.
+
+    These are exactly the files a tolerant read skips.
+    """
+    audit = landing.audit_files(store_files(spark, path))
+    return audit.where(~F.col("success")).select(
+        "path", F.col("error_message").alias("error")
+    )
+
+
+# Report header: the shares carry a ``%`` suffix in the written file.
+REPORT_HEADER = [c[: -len("_pct")] + "_%" if c.endswith("_pct") else c for c in REPORT_COLUMNS]
+REPORT_SCHEMA = (
+    "reading_type string, total_records bigint, missing_value_pct double, "
+    "anomalous_reading_pct double, battery_level_missing_pct double, "
+    "sensor_id string, missing_hours bigint"
+)
+
+
+def write_report_csv(report: DataFrame, path: str) -> None:
+    """Write the quality report as one CSV file with a header, replacing any earlier one.
+
+    Type rows come first, then sensor rows; missing values are empty cells and
+    text keeps its surrounding spaces (sensor ids may end in one).
+    The report has one row per reading type and per sensor, so it is gathered
+    into a single task to produce a single file.
+    """
+    ordered = report.select(*[F.col(c).alias(h) for c, h in zip(REPORT_COLUMNS, REPORT_HEADER)])
+    (
+        ordered.repartition(1)
+        .sortWithinPartitions(F.col("reading_type").isNull(), "reading_type", "sensor_id")
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written report back with typed columns named ``*_pct``."""
+    return (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(REPORT_SCHEMA)
+        .csv(path)
+    )
