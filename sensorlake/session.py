@@ -12,9 +12,12 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every job relies on.
 
     Times are computed in UTC; adaptive execution re-plans joins and splits
-    skewed shuffle partitions at run time.
+    skewed shuffle partitions at run time.  Parquet timestamps in nanoseconds
+    are read as their epoch-nanosecond count, which the raw-file normalizer
+    turns into instants.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -101,7 +101,11 @@ def _local_or_uri(path: str):
 
 
 def spark_type_name(arrow_type) -> str:
-    """Spark's name for the type an Arrow column is read as."""
+    """Spark's name for the type an Arrow column is read as.
+
+    Nanosecond timestamps are read as their epoch-nanosecond count (see
+    ``sensorlake.session.configure``).
+    """
     import pyarrow as pa
     import pyarrow.types as t
 
@@ -126,6 +130,8 @@ def spark_type_name(arrow_type) -> str:
     if t.is_decimal(arrow_type):
         return f"decimal({arrow_type.precision},{arrow_type.scale})"
     if t.is_timestamp(arrow_type):
+        if arrow_type.unit == "ns":
+            return "bigint"
         return "timestamp" if arrow_type.tz is not None else "timestamp_ntz"
     if t.is_date(arrow_type):
         return "date"
