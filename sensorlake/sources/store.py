@@ -33,15 +33,17 @@ def select_dates(store: DataFrame, scope: str = "latest", as_of: dt.date | None
 def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write gzip Parquet split by local date, then source file.
 
-    Rows are clustered on the partition columns first so each partition is
-    written by one task as one file, sorted by local time.  Overwrites are
-    dynamic: only partitions present in ``df`` are replaced, the rest stay.
-    An empty ``df`` writes no partition.
+    Rows are rebalanced on the partition columns first, so a partition is
+    normally written by one task as one file, sorted by local time; adaptive
+    execution splits an oversized partition over several tasks (several
+    sorted files) and packs small ones together.  All files become visible at
+    job commit.  Overwrites are dynamic: only partitions present in ``df`` are
+    replaced, the rest stay.  An empty ``df`` writes no partition.
     """
     data_cols = [c for c in df.columns if c not in STORE_PARTITIONS]
     (
         df.select(*data_cols, *STORE_PARTITIONS)
-        .repartition(*STORE_PARTITIONS)
+        .hint("rebalance", *STORE_PARTITIONS)
         .sortWithinPartitions(*STORE_PARTITIONS, F.asc_nulls_last("timestamp"))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
