@@ -36,22 +36,26 @@ def _wall_seconds(date_part: Column, time_part: Column) -> Column:
 
 
 def parse_timestamp_micros(col) -> Column:
-    """Raw time text to epoch microseconds (UTC), or null when it does not parse."""
+    """Raw time text to epoch microseconds (UTC), or null when it does not parse.
+
+    Once the whole text matches the accepted form, its parts sit at fixed
+    places: date and time at the start, the optional fraction after the only
+    dot, the optional zone at the end.  Two short extractions replace one
+    extraction per group, which keeps the generated code small.
+    """
     col = F.col(col) if isinstance(col, str) else col
     text = strip_text(col.cast("string"))
     ok = text.rlike(_RAW_TIME)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _RAW_TIME, i)
-
-    seconds = _wall_seconds(part(1), part(2))
-    frac = part(3)
+    seconds = _wall_seconds(F.substring(text, 1, 10), F.substring(text, 12, 8))
+    frac = F.regexp_extract(text, r"\.([0-9]{1,9})", 1)
     micros_frac = F.when(frac == "", F.lit(0)).otherwise(
         F.rpad(F.substring(frac, 1, 6), 6, "0").cast("long")
     )
-    sign = F.when(part(5) == "-", F.lit(-1)).otherwise(F.lit(1))
+    zone = F.regexp_extract(text, r"([+-][0-9]{2}:[0-9]{2})$", 1)
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_s = F.when(
-        part(5) != "", sign * (part(6).cast("long") * 3600 + part(7).cast("long") * 60)
+        zone != "",
+        sign * (F.substring(zone, 2, 2).cast("long") * 3600 + F.substring(zone, 5, 2).cast("long") * 60),
     ).otherwise(F.lit(0))
     micros = (seconds - offset_s) * 1_000_000 + micros_frac
     return F.when(ok, micros)
