@@ -134,3 +134,8 @@ def report_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "report")
     write_report_csv(report_all(spark, folder), path)
     return read_report_csv(spark, path)
+
+
+def battery_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and battery levels (lowest, mean) per sensor and local date."""
+    return quality.battery_daily(stored(spark, folder))

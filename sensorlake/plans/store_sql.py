@@ -161,3 +161,10 @@ SELECT filename, CAST(COUNT(*) AS BIGINT) AS attempts,
        arg_max({'e': error_message}, attempted_at).e AS last_error, MAX(attempted_at) AS last_attempt
 FROM ingestion_ledger GROUP BY filename HAVING NOT bool_or(success)
 """
+
+BATTERY_DAILY_SQL = """
+SELECT sensor_id, date, CAST(COUNT(*) AS BIGINT) AS readings,
+       CAST(COUNT(battery_level) AS BIGINT) AS battery_readings,
+       MIN(battery_level) AS min_battery, AVG(battery_level) AS avg_battery
+FROM processed_readings WHERE date IS NOT NULL GROUP BY sensor_id, date
+"""
