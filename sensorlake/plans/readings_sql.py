@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the raw-readings jobs return.
+"""DuckDB SQL stating what the raw-readings jobs return.
 
 Each constant computes one job's result over tables registered as views under
 their own names; the tests compare the Spark jobs with them.

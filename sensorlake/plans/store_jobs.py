@@ -104,19 +104,35 @@ def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publish_report(selected: DataFrame, report_path: str) -> DataFrame:
+    """Report over the selected rows, written as one CSV at ``report_path``.
+
+    Returns the report as written and read back.  When nothing is selected,
+    an earlier report at the path is left untouched and no rows come back.
+    """
+    report = quality.quality_report(selected)
+    if selected.isEmpty():
+        return report
+    write_report_csv(report, report_path)
+    return read_report_csv(selected.sparkSession, report_path)
+
+
 def report_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality report over every stored date."""
-    return quality.quality_report(select_dates(stored(spark, folder), "all"))
+    """Quality report over every stored date, written as one CSV."""
+    selected = select_dates(stored(spark, folder), "all")
+    return publish_report(selected, scratch_path(spark, "report"))
 
 
 def report_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality report over the store's latest date."""
-    return quality.quality_report(select_dates(stored(spark, folder), "latest"))
+    """Quality report over the store's latest date, written as one CSV."""
+    selected = select_dates(stored(spark, folder), "latest")
+    return publish_report(selected, scratch_path(spark, "report"))
 
 
 def report_as_of(spark: SparkSession, folder: str, as_of: dt.date = EXAMPLE_DAY) -> DataFrame:
-    """Quality report over one local date."""
-    return quality.quality_report(select_dates(stored(spark, folder), "today", as_of=as_of))
+    """Quality report over one local date, written as one CSV."""
+    selected = select_dates(stored(spark, folder), "today", as_of=as_of)
+    return publish_report(selected, scratch_path(spark, "report"))
 
 
 def store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,9 +146,14 @@ def store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the all-dates quality report as one CSV file and read it back."""
+    """Write the all-dates quality report as one CSV file, twice, and read it back.
+
+    The second write replaces the first.
+    """
     path = scratch_path(spark, "report")
-    write_report_csv(report_all(spark, folder), path)
+    report = quality.quality_report(select_dates(stored(spark, folder), "all"))
+    write_report_csv(report, path)
+    write_report_csv(report, path)
     return read_report_csv(spark, path)
 
 

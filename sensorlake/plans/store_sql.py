@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the processed-store and ledger
+"""DuckDB SQL stating what the processed-store and ledger
 jobs return, over tables registered as views under their own names."""
 
 _WALL = r"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN try_strptime({x}, '%Y-%m-%dT%H:%M:%S') END)"

@@ -173,3 +173,18 @@ def test_report_csv_is_one_file_and_reads_back(spark, tmp_path):
     assert lines[0] == "reading_type,total_records,missing_value_%,anomalous_reading_%,battery_level_missing_%,sensor_id,missing_hours"
     assert lines[1].startswith("co2,") and lines[3] == ",,,,,S1 ,4"
     assert sorted(map(repr, store.read_report_csv(spark, path).collect())) == sorted(map(repr, report.collect()))
+
+
+def test_report_left_untouched_when_nothing_selected(spark, tmp_path):
+    from sensorlake.plans.store_jobs import publish_report
+
+    path = str(tmp_path / "report")
+    rows = [("f.parquet", "S1", "2024-03-21T05:30:00", "ph", 1.0, None, 1.0, 0, dt.date(2024, 3, 21))]
+    stored_rows = spark.createDataFrame(rows, STORED)
+    first = publish_report(stored_rows, path)
+    assert first.count() == 2
+    before = sorted(os.listdir(path))
+    empty = publish_report(stored_rows.where(F.lit(False)), path)
+    assert empty.count() == 0
+    assert sorted(os.listdir(path)) == before
+    assert store.read_report_csv(spark, path).count() == 2
