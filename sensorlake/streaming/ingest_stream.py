@@ -10,6 +10,8 @@ replaces its own attempts instead of adding a second one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,10 +29,14 @@ def post_notices(listing: DataFrame, notices_path: str) -> None:
     listing.select(*FOLDER_LISTING.fieldNames()).write.mode("append").parquet(notices_path)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, ledger_path: str, schema_path: str) -> None:
-    """Audit and record the batch's raw files that have no successful attempt."""
+def ingest_batch(batch: DataFrame, batch_id: int, ledger_path: str, schema_path: str, stream: str) -> None:
+    """Audit and record the batch's raw files that have no successful attempt.
+
+    The run name joins the stream's name and the batch id, so a replayed batch
+    replaces its own attempts and two streams never share a run.
+    """
     files = listed_parquet(batch).select("filename", "path").dropDuplicates(["filename"])
-    ingest_files(batch.sparkSession, files, ledger_path, schema_path, run=f"stream-{batch_id:012d}")
+    ingest_files(batch.sparkSession, files, ledger_path, schema_path, run=f"stream-{stream}-{batch_id:012d}")
 
 
 def start_ingest_stream(
@@ -45,6 +51,7 @@ def start_ingest_stream(
 ) -> StreamingQuery:
     """Start the ingest stream; ``available_now`` handles what has arrived and stops."""
     configure(spark)
+    stream = hashlib.sha1(checkpoint_path.encode()).hexdigest()[:12]
     notices = (
         spark.readStream.schema(FOLDER_LISTING)
         .option("maxFilesPerTrigger", notices_per_batch)
@@ -52,7 +59,7 @@ def start_ingest_stream(
         .where(F.col("filename").isNotNull())
     )
     writer = (
-        notices.writeStream.foreachBatch(lambda b, i: ingest_batch(b, i, ledger_path, schema_path))
+        notices.writeStream.foreachBatch(lambda b, i: ingest_batch(b, i, ledger_path, schema_path, stream))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
