@@ -65,7 +65,39 @@ def with_rolling_days(
     return df.join(rolled, [*keys, "date"], "left")
 
 
-def with_position(df: DataFrame, keys: list[str] = ["source_file"]) -> DataFrame:
-    """Number rows from 1 within each file in the store's write order."""
-    w = Window.partitionBy(*keys).orderBy(*row_order(), "sensor_id", "reading_type")
-    return df.withColumn("position", F.row_number().over(w).cast("long"))
+# Rows from which one file is numbered by range-partitioned slices.
+HOT_GROUP_ROWS = 5_000_000
+
+
+def with_position(
+    df: DataFrame, keys: list[str] = ["source_file"], hot_group_rows: int | None = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Number rows from 1 within each file in the store's write order.
+
+    A window numbers each file in one task; files with ``hot_group_rows``
+    rows or more (found by one aggregation, at most rows / ``hot_group_rows``
+    of them) are numbered by range-partitioned slices instead.
+    """
+    from sensorlake.operators.rolling_split import number_rows_split
+
+    order = [*row_order(), F.asc("sensor_id"), F.asc("reading_type")]
+    w = Window.partitionBy(*keys).orderBy(*order)
+
+    def windowed(part: DataFrame) -> DataFrame:
+        return part.withColumn("position", F.row_number().over(w).cast("long"))
+
+    if not hot_group_rows:
+        return windowed(df)
+    hot = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= F.lit(hot_group_rows))
+        .select(*keys)
+        .collect()
+    )
+    if not hot:
+        return windowed(df)
+    hot_keys = F.broadcast(df.sparkSession.createDataFrame(hot, df.select(*keys).schema))
+    cold = windowed(df.join(hot_keys, keys, "left_anti"))
+    heavy = number_rows_split(df.join(hot_keys, keys, "left_semi"), keys, order, "position")
+    return cold.unionByName(heavy.select(*cold.columns))

@@ -32,16 +32,19 @@ def _same(a, b, cols):
                 assert p == q
 
 
-def test_one_hot_series_cut_into_tiny_slices(spark):
+@pytest.mark.parametrize("batch_rows", [10_000, 3])
+def test_one_hot_series_cut_into_tiny_slices(spark, batch_rows):
     # A made-up series of 40 readings with nulls and repeated times, spread over
     # more partitions than a frame is long, plus a second short series.
     rows = [("f", "hot", "t", f"2024-03-21T{i // 2:02d}:00:00", None if i % 9 == 0 else float(i % 5)) for i in range(40)]
     rows += [("f", "cold", "t", "2024-03-21T00:00:00", 1.0), ("g", None, "t", None, 2.0)]
     df = spark.createDataFrame(rows, "source_file string, sensor_id string, reading_type string, timestamp string, value double")
     order = [F.asc_nulls_last("timestamp"), F.asc_nulls_last("value")]
-    got = rolling_mean_split(df, SERIES, order, "value", "m", partitions=12)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    got = rolling_mean_split(df, SERIES, order, "value", "m", partitions=12).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want = _window_mean(df, SERIES, order, "value", "m")
-    _same(got, want, ["source_file", "sensor_id", "timestamp", "value", "m"])
+    _same(spark.createDataFrame(got), want, ["source_file", "sensor_id", "timestamp", "value", "m"])
 
 
 def test_store_rows_match_window(spark, data_root):
@@ -62,3 +65,36 @@ def test_split_transform_equals_windowed(spark, folder, hot_rows):
     cal = spark.read.parquet(f"{folder}/calibration.parquet")
     # With 1 every series counts as hot; with 30 the rows split between both paths.
     assert_matches(transform_readings(raw, cal, hot_series_rows=hot_rows), TRANSFORMED_SQL, folder)
+
+
+@pytest.mark.parametrize("batch_rows", [10_000, 4])
+def test_numbering_spans_slices(spark, batch_rows):
+    from sensorlake.operators.rolling_split import number_rows_split
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+
+    # Made-up rows: one file far larger than a slice, small files around it,
+    # repeated times and missing values.
+    rows = [("big", f"2024-03-21T{i % 24:02d}:00:00", float(i % 3) if i % 7 else None) for i in range(200)]
+    rows += [("a", "2024-03-21T00:00:00", 1.0), ("z", None, None), ("z", "2024-03-22T00:00:00", 2.0)]
+    df = spark.createDataFrame(rows, "source_file string, timestamp string, value double")
+    order = [F.asc_nulls_last("timestamp"), F.asc_nulls_last("value")]
+    got = number_rows_split(df, ["source_file"], order, "position", partitions=16)
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("source_file").orderBy(*order)).cast("long"))
+    cols = ["source_file", "position", "timestamp", "value"]
+    got_rows = sorted(map(repr, got.select(*cols).collect()))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got_rows == sorted(map(repr, want.select(*cols).collect()))
+
+
+@pytest.mark.parametrize("hot_rows", [1, 200])
+def test_store_numbering_with_hot_files(spark, folder, hot_rows):
+    from sensorlake.operators.timeseries import with_position
+    from sensorlake.plans.store_sql import SORT_BY_TIME_SQL
+    from tests.sqlcheck import assert_matches
+
+    df = spark.read.parquet(f"{folder}/processed_readings.parquet")
+    rows = with_position(df, hot_group_rows=hot_rows).select(
+        "source_file", "position", "timestamp", "value", "battery_level", "sensor_id", "reading_type"
+    )
+    assert_matches(rows, SORT_BY_TIME_SQL, folder)
