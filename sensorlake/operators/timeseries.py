@@ -33,15 +33,46 @@ def with_daily_avg(df: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     )
 
 
+def hot_groups(df: DataFrame, keys: list[str], min_rows: int) -> list:
+    """Key tuples of groups with at least ``min_rows`` rows (at most rows / ``min_rows``)."""
+    return (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= F.lit(min_rows))
+        .select(*keys)
+        .collect()
+    )
+
+
 def with_rolling_avg(
-    df: DataFrame, keys: list[str] = SERIES, rows: int = 7, name: str = "7day_rolling_avg"
+    df: DataFrame,
+    keys: list[str] = SERIES,
+    rows: int = 7,
+    name: str = "7day_rolling_avg",
+    hot_group_rows: int | None = None,
 ) -> DataFrame:
     """Mean of the row and up to ``rows - 1`` earlier rows of its series.
 
-    The frame counts rows, not days, and crosses dates.
+    The frame counts rows, not days, and crosses dates.  With
+    ``hot_group_rows``, series of that many rows or more are computed by
+    range-partitioned slices instead of one task each.
     """
+    from sensorlake.operators.rolling_split import rolling_mean_split
+
     w = Window.partitionBy(*keys).orderBy(*row_order()).rowsBetween(-(rows - 1), 0)
-    return df.withColumn(name, F.avg("calibrated_value").over(w))
+
+    def windowed(part: DataFrame) -> DataFrame:
+        return part.withColumn(name, F.avg("calibrated_value").over(w))
+
+    hot = hot_groups(df, keys, hot_group_rows) if hot_group_rows else []
+    if not hot:
+        return windowed(df)
+    hot_keys = F.broadcast(df.sparkSession.createDataFrame(hot, df.select(*keys).schema))
+    cold = windowed(df.join(hot_keys, keys, "left_anti"))
+    heavy = rolling_mean_split(
+        df.join(hot_keys, keys, "left_semi"), keys, row_order(), "calibrated_value", name, rows
+    )
+    return cold.unionByName(heavy.select(*cold.columns))
 
 
 def with_rolling_days(
@@ -86,15 +117,7 @@ def with_position(
     def windowed(part: DataFrame) -> DataFrame:
         return part.withColumn("position", F.row_number().over(w).cast("long"))
 
-    if not hot_group_rows:
-        return windowed(df)
-    hot = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= F.lit(hot_group_rows))
-        .select(*keys)
-        .collect()
-    )
+    hot = hot_groups(df, keys, hot_group_rows) if hot_group_rows else []
     if not hot:
         return windowed(df)
     hot_keys = F.broadcast(df.sparkSession.createDataFrame(hot, df.select(*keys).schema))

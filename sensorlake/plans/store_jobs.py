@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import quality
 from sensorlake.operators.timeseries import (
+    HOT_GROUP_ROWS,
     daily_means,
     with_position,
     with_rolling_avg,
@@ -84,7 +85,7 @@ def global_daily_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-row rolling mean of calibrated values within each file's series."""
-    rows = with_rolling_avg(stored(spark, folder))
+    rows = with_rolling_avg(stored(spark, folder), hot_group_rows=HOT_GROUP_ROWS)
     return rows.select(
         *SERIES, "timestamp", "value", "battery_level", "calibrated_value", "7day_rolling_avg"
     )

@@ -98,3 +98,15 @@ def test_store_numbering_with_hot_files(spark, folder, hot_rows):
         "source_file", "position", "timestamp", "value", "battery_level", "sensor_id", "reading_type"
     )
     assert_matches(rows, SORT_BY_TIME_SQL, folder)
+
+
+def test_store_rolling_with_hot_series(spark, folder):
+    from sensorlake.operators.timeseries import with_rolling_avg
+    from sensorlake.plans.store_sql import ROLLING_AVG_SQL
+    from tests.sqlcheck import assert_matches
+
+    df = spark.read.parquet(f"{folder}/processed_readings.parquet")
+    rows = with_rolling_avg(df, hot_group_rows=40).select(
+        *SERIES, "timestamp", "value", "battery_level", "calibrated_value", "7day_rolling_avg"
+    )
+    assert_matches(rows, ROLLING_AVG_SQL, folder)
