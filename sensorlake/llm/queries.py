@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm import near_copies as near_copies_of
 from sensorlake.llm import id_files, mixing, packing, quality, repeats, url_rules
 from sensorlake.plans.tables import table
-from sensorlake.session import scratch_path
+from sensorlake.session import checkpoint_root, scratch_path
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +71,9 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    checkpoint_root(spark)
+    return near_copies_of.near_copy_classes(table(spark, folder, "documents"))
