@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import near_copies as near_copies_of
-from sensorlake.llm import id_files, mixing, packing, quality, repeats, url_rules
+from sensorlake.llm import html_text, id_files, mixing, packing, quality, repeats, url_rules
 from sensorlake.plans.tables import table
 from sensorlake.session import checkpoint_root, scratch_path
 
@@ -77,3 +77,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that every document belongs to."""
     checkpoint_root(spark)
     return near_copies_of.near_copy_classes(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_text.extract_text(table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

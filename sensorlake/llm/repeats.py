@@ -216,3 +216,21 @@ def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     samples = ties(blocked.applyInPandas(name_samples, _NAMES_SCHEMA))
     candidates = ties(blocked.cogroup(samples).applyInPandas(name_candidates, _NAMES_SCHEMA))
     return blocked.cogroup(candidates).applyInPandas(cut, RESULT_SCHEMA)
+
+
+def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """The rows of ``docs`` with repeated passages cut from ``text``; emptied rows go.
+
+    Bytes of a character that a cut splits are dropped, as are replacement
+    characters (U+FFFD) of texts that were cut.  ``n_chars``, if there is one,
+    follows the text.  Rows are matched by ``doc_id``, which must be unique;
+    texts without a repeat are left as they are, null and empty ones too.
+    """
+    changed = find_repeats(docs, length).where("size(spans) > 0")
+    cut = changed.select(F.col("doc_id").alias("_id"), F.col("kept").alias("_kept"))
+    whole = F.make_valid_utf8(F.col("_kept").cast("string"))
+    text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.replace(whole, F.lit("\ufffd"), F.lit("")))
+    out = docs.join(cut, docs["doc_id"] == F.col("_id"), "left").withColumn("text", text)
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return out.where("_id is null or length(trim(text)) > 0").select(*(F.col(f"`{c}`") for c in docs.columns))
