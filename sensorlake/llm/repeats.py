@@ -13,7 +13,8 @@ steps that each hold one bucket:
 3. Each block of documents learns which of its names occur again and cuts them.
 
 A block sends each name once however often it holds it, so a passage that a
-third of all documents share costs one entry per block, not one per copy.
+third of all documents share costs one entry per block, not one per copy.  The
+answer is one bit per name: the block derives the names again.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +35,15 @@ PERIOD = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 
 #: Text bytes of a block, and names of a bucket, that one task holds.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 8_000_000
 BUCKET_NAMES = 1_000_000
 #: Bytes hashed at a time within a block.
 _PART_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
+_BLOCKS_SCHEMA = "block long, doc_ids array<long>, sizes array<long>, texts binary"
 _NAMES_SCHEMA = "bucket long, block long, names binary, again binary"
-_TIES_SCHEMA = "block long, names binary"
+_TIES_SCHEMA = "bucket long, block long, step int, repeated binary"
 RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start:long,length:long>>, kept binary"
 
 
@@ -142,32 +146,88 @@ class _Known:
         return maybe[self.names[np.minimum(found, len(self.names) - 1)] == names[maybe]]
 
 
-def _bucketed(block: int, names: np.ndarray, buckets: int) -> pd.DataFrame:
-    """A block's distinct names by bucket, with those that it holds twice or more."""
-    names, counts = np.unique(names, return_counts=True)
-    bucket = (names >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    names, counts, bucket = names[order], counts[order], bucket[order]
-    edges = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(names)] if len(names) else np.zeros(1, int)
-    rows = [
-        (int(bucket[a]), block, names[a:b].tobytes(), names[a:b][counts[a:b] > 1].tobytes())
-        for a, b in zip(edges[:-1], edges[1:])
-    ]
-    return pd.DataFrame(rows, columns=["bucket", "block", "names", "again"])
+def _written(names: np.ndarray) -> bytes:
+    """Sorted names as differences, byte plane by byte plane, whose high planes compress to nothing."""
+    return np.diff(names, prepend=np.uint64(0)).view("u1").reshape(-1, 8).T.tobytes()
 
 
-def _ties(bucket: pd.DataFrame) -> pd.DataFrame:
-    """For each block of one bucket its names that occur again, there or in another block."""
-    held = [np.frombuffer(x, "u8") for x in bucket["names"]]
-    every = np.sort(np.concatenate(held))
-    again = [every[1:][every[1:] == every[:-1]], *(np.frombuffer(x, "u8") for x in bucket["again"])]
-    known = _Known(np.unique(np.concatenate(again)))
-    rows = [(b, names[known.places(names)].tobytes()) for b, names in zip(bucket["block"], held)] if len(known.names) else []
-    return pd.DataFrame([r for r in rows if r[1]], columns=["block", "names"])
+def _read(names: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(names, "u1").reshape(8, -1).T.copy().view("u8").ravel(), dtype="u8")
 
 
-def _joined(rows: pd.DataFrame) -> _Known:
-    return _Known(np.concatenate([np.frombuffer(x, "u8") for x in rows["names"]] or [np.zeros(0, "u8")]))
+class _Buckets:
+    """A block's distinct names, sorted and cut into ``n`` ranges."""
+
+    def __init__(self, names: list[np.ndarray], n: int) -> None:
+        self.names, self.counts = np.unique(np.concatenate([*names, np.zeros(0, "u8")]), return_counts=True)
+        limits = np.array([(i << 64) // n for i in range(1, n)], "u8")
+        self.edges = [0, *np.searchsorted(self.names, limits).tolist(), len(self.names)]
+
+    def rows(self, block: int) -> pd.DataFrame:
+        """One row per range: the names, and a bit for each that the block holds twice or more."""
+        ranges = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(self.edges[:-1], self.edges[1:])) if a < b]
+        rows = [(i, block, _written(self.names[r]), np.packbits(self.counts[r] > 1).tobytes()) for i, r in ranges]
+        return pd.DataFrame(rows, columns=["bucket", "block", "names", "again"])
+
+    def repeated(self, answers: pd.DataFrame) -> _Known:
+        """The names whose bit is set in the answers."""
+        found = [np.zeros(0, "u8")]
+        for bucket, bits in zip(answers["bucket"], answers["repeated"]):
+            names = self.names[self.edges[bucket] : self.edges[bucket + 1]]
+            found.append(names[np.unpackbits(np.frombuffer(bits, "u1"), count=len(names)).view(bool)])
+        return _Known(np.concatenate(found))
+
+
+def _ties(step: int):
+    """For each block of one bucket a bit per name: whether it occurs again, there or in another block."""
+
+    def ties(bucket: pd.DataFrame) -> pd.DataFrame:
+        held = [_read(x) for x in bucket["names"]]
+        again = [n[np.unpackbits(np.frombuffer(x, "u1"), count=len(n)).view(bool)] for n, x in zip(held, bucket["again"])]
+        every = np.sort(np.concatenate(held))
+        known = _Known(np.unique(np.concatenate([every[1:][every[1:] == every[:-1]], *again])))
+        rows = []
+        for number, block, names in zip(bucket["bucket"], bucket["block"], held):
+            repeated = np.zeros(len(names), bool)
+            repeated[known.places(names)] = True
+            if repeated.any():
+                rows.append((number, block, step, np.packbits(repeated).tobytes()))
+        return pd.DataFrame(rows, columns=["bucket", "block", "step", "repeated"])
+
+    return ties
+
+
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Rows of up to about ``BLOCK_BYTES`` of text, compressed, as they lie in the input."""
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, compress = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(level=5).compress
+        held: list[tuple[int, bytes]] = []
+        size = 0
+
+        def row() -> pd.DataFrame:
+            doc_ids, texts = zip(*held)
+            sizes = [len(t) for t in texts]
+            return pd.DataFrame({"block": [block], "doc_ids": [doc_ids], "sizes": [sizes], "texts": [compress(b"".join(texts))]})
+
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
+                held.append((doc_id, text))
+                size += len(text)
+                if size >= BLOCK_BYTES:
+                    yield row()
+                    block, held, size = block + 1, [], 0
+        if held:
+            yield row()
+
+    return texts.mapInPandas(gather, _BLOCKS_SCHEMA)
+
+
+def _opened(block: pd.DataFrame) -> tuple[list[int], list[bytes]]:
+    """Ids and texts of a block's documents."""
+    row = block.iloc[0]
+    texts, ends = zstandard.decompress(row["texts"]), np.cumsum(row["sizes"]).tolist()
+    return list(row["doc_ids"]), [texts[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -188,34 +248,44 @@ def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         raise ValueError(f"length must be at least {PERIOD + 15}")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), full_text().cast("binary").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // BLOCK_BYTES + 1
-    buckets = int(total * len(COVER) / PERIOD) // BUCKET_NAMES + 1
-    blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).groupBy("block")
+    samples = int(total * len(COVER) / PERIOD)
+    buckets = samples // BUCKET_NAMES + 1
+    # Sample names only pick candidates, so they need no more bits than keep chance ties rare.
+    spare = np.uint64(max(0, 64 - 14 - max(samples, 1).bit_length()))
+    blocked = _blocks(texts).groupBy("block")
+
+    def sample_names(part: Part) -> tuple[np.ndarray, np.ndarray]:
+        at = part.sampled(short)
+        return at, part.names(at, short) >> spare << spare
+
+    def candidates(parts: list[Part], answers: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places that may start a repeated string, and its name, for each part."""
+        sampled = [sample_names(p) for p in parts]
+        known = _Buckets([n for _, n in sampled], buckets).repeated(answers[answers["step"] == 1])
+        near = [p.near(at[known.places(names)], length) for p, (at, names) in zip(parts, sampled)]
+        return [(at, p.names(at, length)) for p, at in zip(parts, near)]
 
     def name_samples(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        names = [p.names(p.sampled(short), short) for _, p in _parts(block["text"].tolist())]
-        return _bucketed(key[0], np.concatenate(names), buckets)
-
-    def name_candidates(key: tuple, block: pd.DataFrame, tied: pd.DataFrame) -> pd.DataFrame:
-        known, names = _joined(tied), [np.zeros(0, "u8")]
-        for _, p in _parts(block["text"].tolist() if len(known.names) else []):
-            at = p.sampled(short)
-            names.append(p.names(p.near(at[known.places(p.names(at, short))], length), length))
-        return _bucketed(key[0], np.concatenate(names), buckets)
-
-    def cut(key: tuple, block: pd.DataFrame, tied: pd.DataFrame) -> pd.DataFrame:
-        known, rows = _joined(tied), []
-        doc_ids = block["doc_id"].tolist()
-        for first, p in _parts(block["text"].tolist()):
-            at = np.flatnonzero(p._fits(length)) if len(known.names) else np.zeros(0, "i8")
-            at = at[known.places(p.names(at, length))] if len(at) else at
-            rows += [(doc_ids[first + i], *r) for i, r in enumerate(p.cut(at, length))]
+        return _Buckets([sample_names(p)[1] for _, p in _parts(_opened(block)[1])], buckets).rows(key[0])
+
+    def name_candidates(key: tuple, block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        parts = [p for _, p in _parts(_opened(block)[1])] if len(answers) else []
+        return _Buckets([names for _, names in candidates(parts, answers)], buckets).rows(key[0])
+
+    def cut(key: tuple, block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        doc_ids, texts = _opened(block)
+        firsts, parts = zip(*_parts(texts))
+        found = candidates(parts, answers)
+        known = _Buckets([names for _, names in found], buckets).repeated(answers[answers["step"] == 2])
+        rows = []
+        for first, part, (at, names) in zip(firsts, parts, found):
+            rows += [(doc_ids[first + i], *r) for i, r in enumerate(part.cut(at[known.places(names)], length))]
         return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "spans", "kept"])
 
-    ties = lambda named: named.groupBy("bucket").applyInPandas(_ties, _TIES_SCHEMA).groupBy("block")
-    samples = ties(blocked.applyInPandas(name_samples, _NAMES_SCHEMA))
-    candidates = ties(blocked.cogroup(samples).applyInPandas(name_candidates, _NAMES_SCHEMA))
-    return blocked.cogroup(candidates).applyInPandas(cut, RESULT_SCHEMA)
+    ties = lambda named, step: named.groupBy("bucket").applyInPandas(_ties(step), _TIES_SCHEMA)
+    first = ties(blocked.applyInPandas(name_samples, _NAMES_SCHEMA), 1)
+    second = ties(blocked.cogroup(first.groupBy("block")).applyInPandas(name_candidates, _NAMES_SCHEMA), 2)
+    return blocked.cogroup(first.union(second).groupBy("block")).applyInPandas(cut, RESULT_SCHEMA)
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
