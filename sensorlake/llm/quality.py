@@ -207,13 +207,14 @@ def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_QUALITY) -> Dat
     unlike = (F.col("n_words") >= rules.min_compared_words) & (
         (F.col("class_distance") > rules.max_class_distance) | (F.col("word_distance") > rules.max_word_distance)
     )
-    # The random term is always true.  With it a filter on the verdict stays above
-    # the counts; Spark would else copy their expressions into it, many times each.
-    return judged.withColumn("kept", ~F.col("base_failed") & ~unlike & (F.rand(1) >= 0)).drop("_text", "_words", "_hashes", "_lang")
+    return judged.withColumn("kept", ~F.col("base_failed") & ~unlike).drop("_text", "_words", "_hashes", "_lang")
 
 
 def keep_good(docs: DataFrame, rules: QualityRules = DEFAULT_QUALITY) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
     named = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc_id")
     judged = judge_quality(docs.select(named, "text", "lang"), rules)
-    return judged.where("kept").select("doc_id.*")
+    # A filter on the verdict would be moved below the counts, which copies their
+    # expressions many times each; one on the output of a generator stays here.
+    kept = judged.select(F.explode_outer(F.when(F.col("kept"), F.array("doc_id"))).alias("doc"))
+    return kept.where("doc is not null").select("doc.*")
