@@ -55,6 +55,8 @@ def start_ingest_stream(
     notices = (
         spark.readStream.schema(FOLDER_LISTING)
         .option("maxFilesPerTrigger", notices_per_batch)
+        # Files count as new however old they are; the default passes over those a week behind the latest.
+        .option("maxFileAge", "36500d")
         .parquet(notices_path)
         .where(F.col("filename").isNotNull())
     )
