@@ -167,6 +167,28 @@ def test_near_copies_equal_brute_force(spark):
     assert near_copies.near_copy_classes(frame(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_near_copies_of_near_copies_are_found(spark):
+    """Copies too far from the original to be linked to it, but not from each other."""
+    original = prose(300).split()
+
+    def edited(words, places):
+        return [f"new{i}" if i in places else w for i, w in enumerate(words)]
+
+    far = edited(original, range(5, 300, 33))
+    texts = [original, *(edited(original, rng.sample(range(300), rng.randint(1, 12))) for _ in range(150))]
+    texts += [far, edited(far, [50]), edited(far, [60, 200]), original[:262], original[:262][:-30], original[25:]]
+    sets = [near_copies.labelled_shingles(" ".join(t)) for t in texts]
+    classes = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_copies.compare(sets[i], sets[j], 0.8)[1] >= 0.8 and classes[i] != classes[j]:
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    got = near_copies.near_copy_classes(frame(spark, [" ".join(t) for t in texts]))
+    assert [r["class_id"] for r in got.orderBy("doc_id").collect()] == classes
+    assert len(set(classes)) > 1
+
+
 def test_id_files_round_trip(spark, tmp_path):
     texts = [*ODD, *(prose(rng.randint(1, 900)) for _ in range(60))]
     path, name = f"file://{tmp_path}/ids", tokenizer("word_bpe_49k.json")
