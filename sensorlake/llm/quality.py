@@ -8,6 +8,7 @@ distance.  Short documents are not compared, since their shares say little.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,13 @@ class LanguageReference:
     lang: str
     common_words: dict[str, float]
 
+    @property
+    def bare_distance(self) -> float:
+        """Distance of a text that has none of the common words."""
+        rest = 1 - sum(self.common_words.values())
+        middle = (1 + rest) / 2
+        return math.sqrt((1 - rest - math.log2(middle) + rest * math.log2(rest / middle)) / 2)
+
 
 #: Rounded shares of the commonest function words in general text.
 REFERENCES = (
@@ -61,12 +69,19 @@ CHARACTER_CLASSES = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits of the base rules and of the distances (0 alike, 1 disjoint)."""
+    """Limits of the base rules and of the distances (0 alike, 1 disjoint).
+
+    The common words' distance is limited to a share of what a text without any
+    of them has in the same language.  Chance moves the shares of short texts
+    more, so ``short_word_share`` is added at 50 words, half of it at 200 and so
+    on; the sum stays under 1, or such texts would pass.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.25
-    max_word_distance: float = 0.45
+    max_word_share: float = 0.55
+    short_word_share: float = 0.4
     min_compared_words: int = 50
 
 
@@ -161,18 +176,20 @@ def class_distance(text: Column) -> Column:
 
 
 def word_distance(hashes: Column, lang: Column, references: tuple[LanguageReference, ...] = REFERENCES) -> Column:
-    """Distance of the common words' shares from the document's language.
+    """Distance of the common words' shares from the document's language, as ``(share, distance)``.
 
+    ``share`` is the distance divided by that of a text without common words.
     Words come as hashes, which compare faster than texts.  A document of an
-    unknown language gets the distance to the nearest one.
+    unknown language gets the language with the smallest share.
     """
     n = F.greatest(F.size(hashes), F.lit(1))
 
     def to(r: LanguageReference) -> Column:
         shares = F.array(*((F.size(hashes) - F.size(F.array_remove(hashes, F.xxhash64(F.lit(w))))) / n for w in r.common_words))
-        return let(shares, lambda p: _distance([(p[i], q) for i, q in enumerate(r.common_words.values())]))
+        distance = let(shares, lambda p: _distance([(p[i], q) for i, q in enumerate(r.common_words.values())]))
+        return let(distance, lambda d: F.struct((d / r.bare_distance).alias("share"), d.alias("distance")))
 
-    known = F.lit(None).cast("double")
+    known = F.lit(None).cast("struct<share:double,distance:double>")
     for r in references:
         known = F.when(lang == r.lang, to(r)).otherwise(known)
     return F.coalesce(known, F.array_min(F.array(*(to(r) for r in references))))
@@ -201,13 +218,16 @@ def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_QUALITY) -> Dat
         {
             "base_failed": failed,
             "class_distance": class_distance(text),
-            "word_distance": word_distance(hashes, F.col("_lang")),
+            "_nearest": word_distance(hashes, F.col("_lang")),
         }
     )
+    short = F.sqrt(F.lit(50.0) / F.greatest(F.col("n_words"), F.lit(50)))
+    max_share = rules.max_word_share + rules.short_word_share * short
     unlike = (F.col("n_words") >= rules.min_compared_words) & (
-        (F.col("class_distance") > rules.max_class_distance) | (F.col("word_distance") > rules.max_word_distance)
+        (F.col("class_distance") > rules.max_class_distance) | (F.col("_nearest.share") > max_share)
     )
-    return judged.withColumn("kept", ~F.col("base_failed") & ~unlike).drop("_text", "_words", "_hashes", "_lang")
+    verdict = {"word_distance": F.col("_nearest.distance"), "kept": ~F.col("base_failed") & ~unlike}
+    return judged.withColumns(verdict).drop("_text", "_words", "_hashes", "_lang", "_nearest")
 
 
 def keep_good(docs: DataFrame, rules: QualityRules = DEFAULT_QUALITY) -> DataFrame:

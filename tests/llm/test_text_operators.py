@@ -155,6 +155,20 @@ def test_quality_counts_equal_brute_force(spark):
     assert quality.keep_good(frame(spark, texts)).columns == frame(spark, ["x"]).columns
 
 
+def test_quality_rejects_text_without_common_words(spark):
+    """Word lists go and prose stays, in each language and in an unknown one, short or long."""
+    rows = []
+    for r in quality.REFERENCES:
+        common = {**r.common_words, None: 1 - sum(r.common_words.values())}
+        for n in (150, 3000):
+            drawn = rng.choices(list(common), list(common.values()), k=n)
+            rows += [(f"prose {r.lang} {n} {lang}", " ".join(w or rng.choice(WORDS) for w in drawn), lang) for lang in (r.lang, None)]
+            rows += [(f"list {r.lang} {n} {lang}", prose(n), lang) for lang in (r.lang, None)]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id string, text string, lang string")).collect()
+    assert {r["doc_id"] for r in judged if r["kept"]} == {name for name, _, _ in rows if name.startswith("prose")}
+    assert not any(r["base_failed"] for r in judged)
+
+
 def test_near_copies_equal_brute_force(spark):
     base = [prose(200).split() for _ in range(6)]
     texts = [*ODD, *ODD, *(" ".join(w) for w in base), *(" ".join(w[:100] + ["extra"] + w[100:]) for w in base for _ in range(2))]
