@@ -1,18 +1,20 @@
 """Fingerprints of documents whose likeness estimates the share of text in common.
 
-A text is a bag of five-word shingles, weighted by how often they occur.
-Improved consistent weighted sampling draws for each of the fingerprint's
-positions one shingle: gamma variables hashed from shingle and position set the
-grid on which the weight is rounded and the race that the shingles run.  Two
-texts draw the same sample at a position with a probability equal to their
+A text is a bag of five-word shingles, weighted by how often they occur.  Each
+occurrence of a shingle is told apart from the others by its number, and all of
+them race at each of the fingerprint's positions, whose value is the winner.
+Two texts have the same winner at a position with a probability equal to their
 generalised Jaccard similarity (sum of smaller weights over sum of larger
 ones), so the share of equal positions estimates it.
+
+The race is run in rounds, in each of which every occurrence reaches one
+position drawn by hash; whoever comes in an earlier round wins.  Once all
+positions are reached, later rounds cannot change a winner and are left out.
+This gives the same fingerprint as running them all.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,20 +24,8 @@ SHINGLE_WORDS = 5
 #: Positions of a fingerprint, a power of two.
 POSITION_BITS = 7
 POSITIONS = 2**POSITION_BITS
-#: Steps of the table that turns hash bits into gamma variables.
-GAMMA_STEPS = 1024
-
-
-def _gamma_quantiles(steps: int) -> list[float]:
-    """Quantiles of the gamma distribution with shape 2, at the middle of each of ``steps``."""
-    out = []
-    for i in range(steps):
-        p, lo, hi = (i + 0.5) / steps, 0.0, 50.0
-        for _ in range(60):
-            mid = (lo + hi) / 2
-            lo, hi = (mid, hi) if 1 - math.exp(-mid) * (1 + mid) < p else (lo, mid)
-        out.append((lo + hi) / 2)
-    return out
+#: Rounds in which an occurrence reaches one position, at most 15.  In a last one it reaches all others.
+ROUNDS = 12
 
 
 def shingle_hashes(text: Column, size: int = SHINGLE_WORDS) -> Column:
@@ -52,61 +42,65 @@ def shingle_hashes(text: Column, size: int = SHINGLE_WORDS) -> Column:
     return F.sort_array(let(F.transform(words_of(text), lambda w: F.xxhash64(w)), runs))
 
 
+def occurrence_hashes(shingles: Column) -> Column:
+    """One hash for each of the sorted ``shingles``, equal ones told apart by their number; sorted."""
+
+    def numbered(s: Column) -> Column:
+        first = lambda h, i: F.when(~F.get(s, i - 1).eqNullSafe(h), F.struct(h.alias("h"), i.alias("at")))
+        firsts = F.filter(F.transform(s, first), lambda x: x.isNotNull())
+        last = lambda e, i: F.coalesce(F.get(e, i + 1)["at"], F.size(s)) - 1
+        runs = let(firsts, lambda e: F.transform(e, lambda x, i: F.struct(x["h"].alias("h"), (last(e, i) - x["at"]).alias("more"))))
+        more = F.transform(
+            F.filter(runs, lambda x: x["more"] > 0),
+            lambda x: F.transform(F.sequence(F.lit(1), x["more"]), lambda k: F.xxhash64(k, x["h"])),
+        )
+        return F.sort_array(F.concat(F.array_distinct(s), F.flatten(more)))
+
+    return let(shingles, lambda s: F.when(F.size(F.array_distinct(s)) < F.size(s), numbered(s)).otherwise(s))
+
+
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a text: eight hex digits for each of the ``POSITIONS``.
 
-    The shingle's hash says at which position it competes, which leaves one
-    race per shingle instead of one per shingle and position.  A position that
-    no shingle fell on holds zeros, and so does all of a text without words.
+    That of a text without words is all zeros.
     """
-    gammas = _gamma_quantiles(GAMMA_STEPS)
-    tables = F.struct(F.lit(gammas).alias("gamma"), F.lit([math.log(g) for g in gammas]).alias("log"))
-    right = lambda x, n: F.call_function("shiftrightunsigned", x, F.lit(n))
-
-    def counted(s: Column) -> Column:
-        """Each distinct hash with its first place, the last of equal ones marked by what follows."""
-        return F.filter(
-            F.transform(s, lambda h, i: F.when(F.get(s, i - 1).eqNullSafe(h), None).otherwise(F.struct(h.alias("h"), i.alias("at")))),
-            lambda x: x.isNotNull(),
-        )
+    low = 64 - POSITION_BITS
+    place = lambda x: F.shiftright(x, low)
 
-    def race(h: Column, weight: Column, table: Column) -> Column:
-        """Position, finishing time and name of a shingle's sample, in this order, in one long."""
-        g = F.xxhash64(h)
-        r = table["gamma"][right(g, 54).cast("int")]
-        c = table["log"][right(g, 44).bitwiseAND(GAMMA_STEPS - 1).cast("int")]
-        beta = right(g, 12).bitwiseAND(2**32 - 1) / F.lit(float(2**32))
-        level = F.floor(F.ln(weight) / r + beta)
-        time = ((c - r * (level - beta + 1) + 64) * 2**16).cast("long")
-        place = F.shiftleft(right(h, 64 - POSITION_BITS), 63 - POSITION_BITS)
-        return place.bitwiseOR(F.shiftleft(time, 32)).bitwiseOR(F.xxhash64(h, level).bitwiseAND(2**32 - 1))
+    def winners(ranked: Column) -> Column:
+        """The first at each position; the highest bits of a hash are its position."""
+        return let(ranked, lambda s: F.filter(s, lambda x, i: ~place(x).eqNullSafe(place(F.get(s, i - 1)))))
 
-    def sample(e: Column, n: Column, table: Column) -> Column:
-        count = lambda x, i: F.coalesce(F.get(e, i + 1)["at"], n) - x["at"]
-        return F.transform(e, lambda x, i: race(x["h"], count(x, i).cast("double"), table))
+    def marked(won: Column, r: Column) -> Column:
+        """The winners with the round's number below the position, so that earlier rounds sort first."""
+        return F.transform(won, lambda x: x.bitwiseAND(~(15 << (low - 4))).bitwiseOR(F.shiftleft(r.cast("long"), low - 4)))
 
-    def winners(s: Column) -> Column:
-        place = lambda x: right(x, 63 - POSITION_BITS)
-        return F.filter(s, lambda x, i: ~place(x).eqNullSafe(place(F.get(s, i - 1))))
+    def race(e: Column) -> Column:
+        def next_round(won: Column, r: Column) -> Column:
+            reached = winners(F.sort_array(F.transform(e, lambda x: F.xxhash64(x, r))))
+            return F.when(F.size(won) < POSITIONS, winners(F.sort_array(F.concat(won, marked(reached, r))))).otherwise(won)
 
-    def written(w: Column) -> Column:
-        place = lambda x: right(x, 63 - POSITION_BITS).cast("int")
-        empty = lambda x, i: F.repeat(F.lit("00000000"), place(x) - F.coalesce(place(F.get(w, i - 1)), F.lit(-1)) - 1)
-        digits = lambda x: F.substr(F.hex(x.bitwiseAND(2**32 - 1) + 2**32), F.lit(2))
-        names = F.transform(w, lambda x, i: F.concat(empty(x, i), digits(x)))
-        return F.lower(F.rpad(F.array_join(names, ""), 8 * POSITIONS, "0"))
+        def last_round(won: Column) -> Column:
+            places = F.sequence(F.lit(-POSITIONS // 2).cast("long"), F.lit(POSITIONS // 2 - 1).cast("long"))
+            # The seeds must differ from the numbers of the rounds.
+            best = lambda p: F.array_min(F.transform(e, lambda x: F.xxhash64(x, p + POSITIONS)))
+            left = F.transform(
+                F.array_except(places, F.transform(won, place)),
+                lambda p: F.shiftleft(p, low).bitwiseOR(best(p).bitwiseAND(2**low - 1)),
+            )
+            return F.when(F.size(won) < POSITIONS, F.sort_array(F.concat(won, left))).otherwise(won)
 
-    races = lambda s, table: let(counted(s), lambda e: F.sort_array(sample(e, F.size(s), table)))
-    return let(let(let(tables, lambda t: let(shingle_hashes(text), lambda s: races(s, t))), winners), written)
+        rounds = F.sequence(F.lit(1), F.lit(ROUNDS))
+        won = F.aggregate(rounds, marked(winners(e), F.lit(0)), next_round)
+        return F.when(F.size(e) > 0, let(won, last_round)).otherwise(e)
 
+    digits = lambda x: F.substr(F.hex(x.bitwiseAND(2**32 - 1) + 2**32), F.lit(2))
+    names = F.transform(let(occurrence_hashes(shingle_hashes(text)), race), digits)
+    return F.lower(F.rpad(F.array_join(names, ""), 8 * POSITIONS, "0"))
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of positions at which two fingerprints agree, of those that either fills.
 
-    Two texts without words are alike.
-    """
+def likeness(a: Column, b: Column) -> Column:
+    """Share of positions at which two fingerprints agree.  Two texts without words are alike."""
     names = lambda x: F.regexp_extract_all(x, F.lit("[0-9a-f]{8}"), F.lit(0))
-    pairs = F.arrays_zip(names(a), names(b))
-    filled = F.filter(pairs, lambda p: (p["0"] != "00000000") | (p["1"] != "00000000"))
-    same = lambda f: F.size(F.filter(f, lambda p: p["0"] == p["1"])) / F.size(f)
-    return F.when(a == b, 1.0).otherwise(let(filled, same))
+    same = F.filter(F.arrays_zip(names(a), names(b)), lambda p: p["0"] == p["1"])
+    return F.when(a == b, 1.0).otherwise(F.size(same) / POSITIONS)

@@ -128,6 +128,21 @@ def test_fingerprints_estimate_similarity(spark):
     assert near(0, 1) == 1 and near(0, 3) < 0.05 and 0.2 < near(0, 2) < 0.5 and near(0, 5) == 0
 
 
+def test_fingerprints_weigh_repeats(spark):
+    """Texts with repeated lines, short and long, against their exact generalised Jaccard similarity."""
+    lines = [prose(12) for _ in range(6)]
+    texts = [" ".join(rng.choices(lines, [8, 4, 2, 1, 1, 1], k=k)) + " " + prose(n) for k in (2, 8, 40, 150) for n in (3, 60) for _ in range(3)]
+    bags = [Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in (t.split() for t in texts)]
+    prints = frame(spark, texts).select("doc_id", fingerprints.fingerprint(F.col("text")).alias("f")).cache()
+    other = prints.toDF("other", "g")
+    errors = [
+        r["near"] - (bags[r["doc_id"]] & bags[r["other"]]).total() / (bags[r["doc_id"]] | bags[r["other"]]).total()
+        for r in prints.join(other, F.col("doc_id") < F.col("other")).select("doc_id", "other", fingerprints.likeness(F.col("f"), F.col("g")).alias("near")).collect()
+    ]
+    assert sum(map(abs, errors)) / len(errors) < 0.05 and max(map(abs, errors)) < 0.2
+    assert abs(sum(errors)) / len(errors) < 0.03
+
+
 def test_url_rules_and_reputation(spark):
     rows = [(1, "http://A.example.ORG/es/x?q"), (2, "x://example.org/en/12#a"), (3, "h://b.org/a"), (4, "h://b.org"), (5, None), (6, "nothing"), (7, "h://bad.net/1"), (8, "h://new.bad.net")]
     pages = spark.createDataFrame(rows, "page_id long, url string")
