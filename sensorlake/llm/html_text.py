@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is no text of the page.
-HIDDEN = frozenset("head script style noscript template svg math iframe object canvas audio video select textarea".split())
+HIDDEN = frozenset("head title script style noscript template svg math iframe object canvas audio video select textarea".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "html body article aside main section nav header footer div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody "
@@ -30,6 +30,21 @@ BLOCKS = frozenset(
     "button label center title".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that leave an open head open; any other one, or text, ends it.
+HEAD_CONTENT = frozenset("html head title base link meta script style noscript template".split())
+_CELLS, _ROWS = frozenset(("td", "th")), frozenset(("td", "th", "tr"))
+_ROW_GROUPS = _ROWS | frozenset("thead tbody tfoot caption colgroup".split())
+_ITEM_BOUNDS = BLOCKS - frozenset("address div p label".split())
+#: Elements whose end tag may be left out: which open ones they end when they start, and inside which they do not.
+ENDED_BY_START = {
+    "li": (frozenset(("li",)), _ITEM_BOUNDS),
+    **dict.fromkeys(("dt", "dd"), (frozenset(("dt", "dd")), _ITEM_BOUNDS)),
+    **dict.fromkeys(("td", "th"), (_CELLS, frozenset(("table", "tr")))),
+    "tr": (_ROWS, frozenset(("table",))),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_ROW_GROUPS, frozenset(("table",)))),
+    "option": (frozenset(("option",)), frozenset(("select", "datalist", "optgroup"))),
+    "optgroup": (frozenset(("option", "optgroup")), frozenset(("select", "datalist"))),
+}
 #: Elements that hold page furniture; ``header`` only outside an article.
 FURNITURE = frozenset("nav footer aside form menu button dialog fieldset label".split())
 #: Words in a class, id or role that name page furniture.
@@ -93,14 +108,36 @@ class BlockParser(HTMLParser):
             self.links -= gone.tag == "a"
         del self.stack[depth:]
 
+    def _end_siblings(self, tag: str) -> None:
+        """Leave the open elements that the start of ``tag`` ends."""
+        ended, bounds = ENDED_BY_START[tag]
+        depth = 0
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag in ended:
+                depth = i
+            elif self.stack[i].tag in bounds:
+                break
+        if depth:
+            self._leave(depth)
+
+    def _end_head(self) -> None:
+        at = next((i for i, o in enumerate(self.stack) if o.tag == "head"), 0)
+        if at:
+            self._leave(at)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.stack[-1].tag == "head" and tag not in HEAD_CONTENT):
+            self._end_head()
         if tag == "br":
             self.pieces.append(" ")
         if tag in BLOCKS:
             self.flush()
+        if tag in ENDED_BY_START:
+            self._end_siblings(tag)
+        if tag in BLOCKS:
             # A block element ends an open paragraph and the text styles opened in it.
             at = next((i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i].tag in BLOCKS), 0)
-            if self.stack[at].tag == "p" or (tag == "li" and self.stack[at].tag == "li"):
+            if self.stack[at].tag == "p":
                 self._leave(at)
         if tag in EMPTY:
             return
@@ -135,6 +172,8 @@ class BlockParser(HTMLParser):
             self._leave(at)
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1].tag == "head" and data.strip():
+            self._end_head()
         if not self.hidden:
             self.pieces.append(data)
             if self.links:

@@ -73,6 +73,25 @@ def test_page_text():
     assert html_text.main_text("") == "" and html_text.main_text("</p></b>") == ""
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<head><title>t</title><body><article><p>Text</article>", "Text"),
+        ("<head><title>t</title><meta name=a><article><p>Text</p></article>", "Text"),
+        ("<head><title>t</title><style>b {}</style>\n<article><p>Text</article>", "Text"),
+        ("<head><img src=a><title>t</title><article><p>Text</article>", "Text"),
+        ("<table><tr><td class=sidebar>Side<td><article>Text</article></table>", "Text"),
+        ("<table><tr><th class=sidebar>Side<tr><td><article>Text</article></table>", "Text"),
+        ("<table><thead><tr><td class=sidebar>Side<tbody><tr><td><article>Text</article></table>", "Text"),
+        ("<table><tr><td class=sidebar>Side<table><tr><td>In<td>it</table><p>More<td><article>Text</article></table>", "Text"),
+        ("<dl><dt class=promo>Side<dd><article>Text</article><dd class=promo><p>Side<dt><article>More</article></dl>", "Text\nMore"),
+        ("<ul><li class=promo><div>Side<ul><li>In<li>it</ul><li><article>Text</article></ul>", "Text"),
+    ],
+)
+def test_page_text_with_end_tags_left_out(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_minimum_cut_is_cheapest():
     for _ in range(60):
         n = rng.randint(1, 7)
