@@ -173,6 +173,17 @@ def test_url_rules_and_reputation(spark):
     assert url_rules.judge_urls(pages, outcomes.limit(0)).count() == 8
 
 
+def test_sites_under_a_public_suffix_are_judged_apart(spark):
+    suffixes = ("com.cn", "co.kr", "gov.uk", "com.tr", "my.own")
+    pages = spark.createDataFrame([(f"{k}.{s}", f"h://new.{k}.{s}/") for s in suffixes for k in ("bad", "good")], "page_id string, url string")
+    outcomes = spark.createDataFrame([(f"h://{k}.{s}/", int(k == "bad")) for s in suffixes for k in ("bad", "good") for _ in range(60)], "url string, bad int")
+    known = (*url_rules.TWO_LABEL_SUFFIXES, "my.own")
+    got = {r["page_id"]: r["bad_share"] for r in url_rules.judge_urls(pages, outcomes, two_label=known).collect()}
+    assert all(got[f"bad.{s}"] > 0.8 and got[f"good.{s}"] < 0.2 for s in suffixes)
+    domains = spark.createDataFrame([("a.b.com.cn",), ("a.b.com",)], "host string").select(url_rules.domain_of(F.col("host"))).collect()
+    assert [r[0] for r in domains] == ["b.com.cn", "b.com"]
+
+
 def test_quality_counts_equal_brute_force(spark):
     import re
 
