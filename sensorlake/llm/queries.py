@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import near_copies as near_copies_of
-from sensorlake.llm import html_text, id_files, mixing, packing, quality, repeats, url_rules
+from sensorlake.llm import html_text, id_files, mixing, packing, quality, repeats, simhash, url_rules
 from sensorlake.plans.tables import table
 from sensorlake.session import checkpoint_root, scratch_path
 
@@ -83,3 +83,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     texts = html_text.extract_text(table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def linked_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the component of near ones that it belongs to."""
+    checkpoint_root(spark)
+    linked = simhash.linked_fingerprints(table(spark, folder, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return linked.select("doc_id", digits.alias("fingerprint"), "component_id")
