@@ -73,7 +73,8 @@ def local_seconds(col, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> Column:
 
 def micros_to_local_seconds(micros: Column, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> Column:
     """UTC epoch microseconds to local wall-clock epoch seconds, fraction dropped."""
-    return F.floor(micros / F.lit(1_000_000)) + F.lit(offset_minutes * 60)
+    # Whole-number arithmetic: a quotient of doubles would round far dates up.
+    return F.unix_seconds(F.timestamp_micros(micros)) + F.lit(offset_minutes * 60)
 
 
 def seconds_to_date(seconds: Column) -> Column:

@@ -57,3 +57,23 @@ def failed_files(ledger: DataFrame) -> DataFrame:
         .where(F.col("_ok") == 0)
         .select("filename", "attempts", "last_error", "last_attempt")
     )
+
+
+def reconcile_files(listing: DataFrame, ledger: DataFrame, raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Where each file stands: listed, ingested, and its rows in the raw data and in the store.
+
+    A file has a row if any of the four knows its name.  Each is reduced to one
+    row per name first; these are stacked and merged in one aggregation, so no
+    source has to be complete and none is joined.
+    """
+    count = F.count(F.lit(1))
+    listed = discover_files(listing).select("filename", F.lit(True).alias("listed"))
+    state = ledger_current(ledger).select("filename", F.col("success").alias("ingested"), "n_records")
+    raw_rows = raw.groupBy(F.col("source_file").alias("filename")).agg(count.alias("raw_rows"))
+    dates = stored.groupBy("source_file", "date").agg(count.alias("n"))
+    held = dates.groupBy(F.col("source_file").alias("filename")).agg(F.sum("n").alias("stored_rows"), F.count("date").alias("stored_dates"))
+    known = listed
+    for other in (state, raw_rows, held):
+        known = known.unionByName(other, allowMissingColumns=True)
+    merged = known.groupBy("filename").agg(*(F.max(c).alias(c) for c in known.columns[1:]))
+    return merged.fillna(0, ["raw_rows", "stored_rows", "stored_dates"]).fillna(False, ["listed"])

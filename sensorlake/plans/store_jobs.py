@@ -26,9 +26,6 @@ from sensorlake.sources.store import (
     write_report_csv,
 )
 
-# The local date the report and scan jobs use when asked for a fixed day.
-EXAMPLE_DAY = dt.date(2024, 3, 20)
-
 
 def stored(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "processed_readings").select(*STORED_COLUMNS)
@@ -39,8 +36,8 @@ def latest_rows(spark: SparkSession, folder: str) -> DataFrame:
     return select_dates(stored(spark, folder), "latest")
 
 
-def rows_as_of(spark: SparkSession, folder: str, as_of: dt.date = EXAMPLE_DAY) -> DataFrame:
-    """Rows of one local date."""
+def rows_as_of(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Rows of one local date, by default the run's calendar day."""
     return select_dates(stored(spark, folder), "today", as_of=as_of)
 
 
@@ -130,8 +127,8 @@ def report_latest(spark: SparkSession, folder: str) -> DataFrame:
     return publish_report(selected, scratch_path(spark, "report"))
 
 
-def report_as_of(spark: SparkSession, folder: str, as_of: dt.date = EXAMPLE_DAY) -> DataFrame:
-    """Quality report over one local date, written as one CSV."""
+def report_as_of(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Quality report over one local date (by default the run's calendar day), written as one CSV."""
     selected = select_dates(stored(spark, folder), "today", as_of=as_of)
     return publish_report(selected, scratch_path(spark, "report"))
 

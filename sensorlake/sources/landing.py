@@ -78,6 +78,12 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, FOLDER_LISTING)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as listings spell it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def listed_parquet(listing: DataFrame) -> DataFrame:
     """Entries of a folder listing that name raw Parquet files (any letter case)."""
     return listing.where(is_listed_parquet(F.col("filename")))

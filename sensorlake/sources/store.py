@@ -30,8 +30,10 @@ def select_dates(store: DataFrame, scope: str = "latest", as_of: dt.date | None
     raise ValueError(f"unknown scope {scope!r}; expected one of {SCOPES}")
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write gzip Parquet split by local date, then source file.
+def write_partitioned(
+    df: DataFrame, path: str, mode: str = "overwrite", partitions: list[str] = STORE_PARTITIONS
+) -> None:
+    """Write gzip Parquet split by local date, then source file (then any further ``partitions``).
 
     Rows are rebalanced on the partition columns first, so a partition is
     normally written by one task as one file, sorted by local time; adaptive
@@ -40,14 +42,14 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None
     job commit.  Overwrites are dynamic: only partitions present in ``df`` are
     replaced, the rest stay.  An empty ``df`` writes no partition.
     """
-    data_cols = [c for c in df.columns if c not in STORE_PARTITIONS]
+    data_cols = [c for c in df.columns if c not in partitions]
     (
-        df.select(*data_cols, *STORE_PARTITIONS)
-        .hint("rebalance", *STORE_PARTITIONS)
-        .sortWithinPartitions(*STORE_PARTITIONS, F.asc_nulls_last("timestamp"))
+        df.select(*data_cols, *partitions)
+        .hint("rebalance", *partitions)
+        .sortWithinPartitions(*partitions, F.asc_nulls_last("timestamp"))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*STORE_PARTITIONS)
+        .partitionBy(*partitions)
         .option("compression", "gzip")
         .parquet(path)
     )
