@@ -102,35 +102,32 @@ def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def publish_report(selected: DataFrame, report_path: str) -> DataFrame:
-    """Report over the selected rows, written as one CSV at ``report_path``.
+def written_report(selected: DataFrame, report_path: str) -> DataFrame:
+    """Report over the selected rows, written as one CSV at ``report_path`` and read back.
 
-    Returns the report as written and read back.  When nothing is selected,
-    an earlier report at the path is left untouched and no rows come back.
+    When nothing is selected, an earlier report at the path stays.
     """
-    report = quality.quality_report(selected)
-    if selected.isEmpty():
-        return report
-    write_report_csv(report, report_path)
+    if not selected.isEmpty():
+        write_report_csv(quality.quality_report(selected), report_path)
     return read_report_csv(selected.sparkSession, report_path)
 
 
 def report_all(spark: SparkSession, folder: str) -> DataFrame:
     """Quality report over every stored date, written as one CSV."""
     selected = select_dates(stored(spark, folder), "all")
-    return publish_report(selected, scratch_path(spark, "report"))
+    return written_report(selected, scratch_path(spark, "report"))
 
 
 def report_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Quality report over the store's latest date, written as one CSV."""
     selected = select_dates(stored(spark, folder), "latest")
-    return publish_report(selected, scratch_path(spark, "report"))
+    return written_report(selected, scratch_path(spark, "report"))
 
 
 def report_as_of(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     """Quality report over one local date (by default the run's calendar day), written as one CSV."""
     selected = select_dates(stored(spark, folder), "today", as_of=as_of)
-    return publish_report(selected, scratch_path(spark, "report"))
+    return written_report(selected, scratch_path(spark, "report"))
 
 
 def store_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.operators.quality import quality_report
 from sensorlake.schemas import REPORT_COLUMNS, STORE_PARTITIONS, STORED, STORED_COLUMNS
+from sensorlake.session import path_exists
 from sensorlake.sources import landing
 
 SCOPES = ("all", "today", "latest")
@@ -56,27 +60,25 @@ def write_partitioned(
 
 
 def read_store(spark: SparkSession, path: str, schema=STORED, ignore_corrupt: bool = False) -> DataFrame:
-    """Read the store back; ``date`` and ``source_file`` come from the paths.
+    """Read the store back; ``date`` and ``source_file`` come from the paths.  A missing store has no rows.
 
     Declaring the schema keeps partition values as typed (a date and exact
     text) instead of inferring them.  ``ignore_corrupt`` skips unreadable files.
     """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema)
     if ignore_corrupt:
         reader = reader.option("ignoreCorruptFiles", "true")
     return reader.parquet(path).select(*[f.name for f in schema.fields])
 
 
-def store_partitions(spark: SparkSession, path: str) -> DataFrame:
-    """(date, source_file) pairs the store holds; reads footers only."""
-    return read_store(spark, path).select("date", "source_file").distinct()
-
-
 def store_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every data file of the store, as (filename, path), from Spark's file index."""
-    files = read_store(spark, path).inputFiles()
-    rows = [(f.rsplit("/", 1)[-1], f) for f in files]
-    return spark.createDataFrame(rows, "filename string, path string")
+    """Every data file of the store, as (filename, path).  Only names are read."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "filename string, path string")
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(path)
+    return files.select(F.substring_index("path", "/", -1).alias("filename"), "path")
 
 
 def unreadable_files(spark: SparkSession, path: str) -> DataFrame:
@@ -99,32 +101,69 @@ REPORT_SCHEMA = (
 )
 
 
+# Doubled quotes, and line breaks and white space kept as they are, so that every sensor id reads back exactly.
+_CSV = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write the quality report as one CSV file with a header, replacing any earlier one.
+    """Write the quality report as one CSV file with a header in the folder ``path``.
 
-    Type rows come first, then sensor rows; missing values are empty cells and
-    text keeps its surrounding spaces (sensor ids may end in one).
+    An earlier report is replaced at once: the new file is written beside it
+    and then takes its name, so readers find one of the two, whole, and a run
+    that fails leaves the earlier one.
+
+    Type rows come first, then sensor rows; missing values are empty cells.
     The report has one row per reading type and per sensor, so it is gathered
     into a single task to produce a single file.
     """
     ordered = report.select(*[F.col(c).alias(h) for c, h in zip(REPORT_COLUMNS, REPORT_HEADER)])
+    # Readers pass over names that start with an underscore.
+    draft = f"{path.rstrip('/')}/_draft-{uuid.uuid4().hex}"
     (
         ordered.repartition(1)
         .sortWithinPartitions(F.col("reading_type").isNull(), "reading_type", "sensor_id")
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .write.options(**_CSV)
+        .csv(draft)
     )
+    sc = report.sparkSession.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(draft)
+    conf = sc._jsc.hadoopConfiguration()
+    fs = folder.getFileSystem(conf)
+    written = next(f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().endswith(".csv"))
+    options = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    target = fs.makeQualified(hadoop.Path(path, "report.csv"))
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(fs.makeQualified(written), target, options)
+    fs.delete(folder, True)
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written report back with typed columns named ``*_pct``."""
-    return (
-        spark.read.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema(REPORT_SCHEMA)
-        .csv(path)
-    )
+    """Read a written report back with typed columns named ``*_pct``; without a report there are no rows."""
+    if not path_exists(spark, f"{path.rstrip('/')}/report.csv"):
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    # Only cells without quotes are missing values; the null mark cannot occur in a text.
+    reader = spark.read.options(**_CSV, multiLine=True, nullValue="\0", emptyValue="").schema(REPORT_SCHEMA)
+    return reader.csv(f"{path.rstrip('/')}/report.csv")
+
+
+class PublishedReport(NamedTuple):
+    """The ``report`` as it stands after a run, and the store files that the run ``skipped``, with their errors."""
+
+    report: DataFrame
+    skipped: DataFrame
+
+
+def publish_report(
+    spark: SparkSession, store_path: str, report_path: str, scope: str = "latest", as_of: dt.date | None = None
+) -> PublishedReport:
+    """Report on a partitioned store, whatever state it is in.
+
+    Files that cannot be read are skipped and listed.  If nothing can be read,
+    or the store is gone, the earlier report stays as it is.
+    """
+    skipped = unreadable_files(spark, store_path)
+    selected = select_dates(read_store(spark, store_path, ignore_corrupt=True), scope, as_of)
+    if not selected.isEmpty():
+        write_report_csv(quality_report(selected), report_path)
+    return PublishedReport(read_report_csv(spark, report_path), skipped)

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ["sensor_readings", "landing_files", "ingestion_ledger", "calibration", "processed_readings"]
+TABLES = ["sensor_readings", "landing_files", "ingestion_ledger", "calibration", "processed_readings", "attempt_checksums"]
 
 
 def _norm(v):
