@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from sensorlake.plans import ingest, store_run
 from sensorlake.plans.transform import transform_readings
-from sensorlake.schemas import PROCESSED, STORED
-from sensorlake.sources import landing, store
+from sensorlake.schemas import STORED
+from sensorlake.sources import landing, store, versions
 from sensorlake.streaming.ingest_stream import post_notices, start_ingest_stream
 from sensorlake.streaming.store_stream import start_store_stream
+from sensorlake.session import checkpoint_root
 from tests import landing_fixture as fx
 
 CALIBRATION = [
@@ -67,20 +68,22 @@ def test_store_run_adds_only_new_partitions(spark, tmp_path):
         [("field001_20240321.parquet", "S9", "2024-03-21T05:30:00", "humidity", 1.0, None, 2.48, 0, dt.date(2024, 3, 21))],
         STORED,
     )
-    store.write_partitioned(held, path)
+    checkpoint_root(spark)
+    versions.commit(path, held, "initial")
     run = store_run.run_store(spark, folder, path, _calibration(spark))
     status = {r.filename: (r.status, r.partitions_written, r.rows_written, r.unparsed_time_rows) for r in run.status.collect()}
     assert status["field001_20240321.parquet"] == ("skipped", 0, 0, 1)
     assert status["Field 002+x.PARQUET"] == ("saved", 2, 2, 0)
-    assert status["_hidden_but_good.parquet"][0] == "failed"
+    assert status["_hidden_but_good.parquet"] == ("saved", 1, 1, 0)
     assert status["broken_b.parquet"] == ("failed", 0, 0, 0)
     assert status["empty_c.parquet"] == ("failed", 0, 0, 0)
     added = store_run.rows_added(spark, path, run)
     assert sorted((r.date, r.timestamp) for r in added.collect()) == [
         (dt.date(2024, 3, 21), "2024-03-21T21:00:00"),
         (dt.date(2024, 3, 22), "2024-03-22T01:30:00"),
+        (dt.date(2024, 3, 22), "2024-03-22T05:30:00"),
     ]
-    held_rows = store.read_store(spark, path).where(F.col("source_file") == "field001_20240321.parquet")
+    held_rows = versions.read_current(spark, path).where(F.col("source_file") == "field001_20240321.parquet")
     assert [r.sensor_id for r in held_rows.collect()] == ["S9"]
 
     again = store_run.run_store(spark, folder, path, _calibration(spark))
@@ -97,7 +100,7 @@ def test_store_stream_matches_batch_across_restart(spark, tmp_path):
         fx.write_file(os.path.join(folder, name), fx.GOOD[name])
         start_store_stream(spark, folder, path, checkpoint, _calibration(spark), files_per_batch=1).awaitTermination()
     start_store_stream(spark, folder, path, checkpoint, _calibration(spark)).awaitTermination()
-    got = sorted(tuple(r) for r in store.read_store(spark, path, PROCESSED).collect())
+    got = sorted(tuple(r) for r in versions.read_current(spark, path).collect())
     want = transform_readings(landing.read_raw_files(spark, folder), _calibration(spark))
     want = sorted(tuple(r) for r in want.where(F.col("date").isNotNull()).collect())
     assert got == want and len(got) == 4
@@ -175,16 +178,30 @@ def test_report_csv_is_one_file_and_reads_back(spark, tmp_path):
     assert sorted(map(repr, store.read_report_csv(spark, path).collect())) == sorted(map(repr, report.collect()))
 
 
-def test_report_left_untouched_when_nothing_selected(spark, tmp_path):
-    from sensorlake.plans.store_jobs import publish_report
+def test_report_ids_read_back_exactly(spark, tmp_path):
+    ids = ["", " S ", 'a "quoted" id', "two\nlines", "comma, id", "back\\slash\\", "\\", "#hash", '"']
+    report = spark.createDataFrame([(None, None, None, None, None, i, 1) for i in ids], store.REPORT_SCHEMA)
+    store.write_report_csv(report, str(tmp_path / "report"))
+    got = store.read_report_csv(spark, str(tmp_path / "report")).collect()
+    assert sorted(r.sensor_id for r in got) == sorted(ids)
 
-    path = str(tmp_path / "report")
-    rows = [("f.parquet", "S1", "2024-03-21T05:30:00", "ph", 1.0, None, 1.0, 0, dt.date(2024, 3, 21))]
-    stored_rows = spark.createDataFrame(rows, STORED)
-    first = publish_report(stored_rows, path)
-    assert first.count() == 2
-    before = sorted(os.listdir(path))
-    empty = publish_report(stored_rows.where(F.lit(False)), path)
-    assert empty.count() == 0
-    assert sorted(os.listdir(path)) == before
-    assert store.read_report_csv(spark, path).count() == 2
+
+def test_damaged_and_missing_stores_keep_the_earlier_report(spark, tmp_path):
+    path, report = str(tmp_path / "store"), str(tmp_path / "report")
+    assert store.publish_report(spark, path, report).report.count() == 0
+    rows = [
+        ("a b+c.parquet", "S1", "2024-03-21T05:30:00", "ph", 1.0, None, 1.0, 0, dt.date(2024, 3, 21)),
+        ("100%.parquet", "S2", "2024-03-22T05:30:00", "ph", 1.0, None, 1.0, 0, dt.date(2024, 3, 22)),
+    ]
+    store.write_partitioned(spark.createDataFrame(rows, STORED), path)
+    whole = store.publish_report(spark, path, report, "all")
+    assert whole.skipped.count() == 0 and whole.report.count() == 3
+    for root, _, names in os.walk(path):
+        for name in names:
+            if name.endswith(".parquet"):
+                with open(os.path.join(root, name), "wb") as fh:
+                    fh.write(b"bytes made up for the test")
+    damaged = store.publish_report(spark, path, report, "all")
+    assert damaged.report.count() == 3
+    assert sorted(r.error is not None for r in damaged.skipped.collect()) == [True, True]
+    assert [n for n in os.listdir(report) if not n.startswith(".")] == ["report.csv"]
