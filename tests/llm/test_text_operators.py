@@ -233,14 +233,19 @@ def test_near_copies_of_near_copies_are_found(spark):
     def edited(words, places):
         return [f"new{i}" if i in places else w for i, w in enumerate(words)]
 
-    far = edited(original, range(5, 300, 33))
+    far = edited(original, range(90))
     texts = [original, *(edited(original, rng.sample(range(300), rng.randint(1, 12))) for _ in range(150))]
-    texts += [far, edited(far, [50]), edited(far, [60, 200]), original[:262], original[:262][:-30], original[25:]]
-    sets = [near_copies.labelled_shingles(" ".join(t)) for t in texts]
+    texts += [far, edited(far, [150]), edited(far, [160, 200]), original[:262], original[:262][:-30], original[25:]]
+
+    def shared_words(a, b):
+        """Words of ``a`` in runs of five that ``b`` has too; no edit here moves any."""
+        runs = {tuple(b[k : k + 5]) for k in range(len(b) - 4)}
+        return len({k + n for k in range(len(a) - 4) if tuple(a[k : k + 5]) in runs for n in range(5)})
+
     classes = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if near_copies.compare(sets[i], sets[j], 0.8)[1] >= 0.8 and classes[i] != classes[j]:
+            if shared_words(texts[i], texts[j]) >= 0.8 * max(len(texts[i]), len(texts[j])) and classes[i] != classes[j]:
                 low, high = sorted((classes[i], classes[j]))
                 classes = [low if c == high else c for c in classes]
     got = near_copies.near_copy_classes(frame(spark, [" ".join(t) for t in texts]))
@@ -257,3 +262,29 @@ def test_id_files_round_trip(spark, tmp_path):
         ids = ids_by_library("word_bpe_49k.json", texts[r["doc_id"]])
         assert (r["start"], r["n_tokens"]) == (start, len(ids)) and list(struct.unpack(f"<{len(ids)}I", r["ids"])) == ids
         start += len(ids)
+
+
+def test_edited_copies_are_found(spark):
+    """Pairs with one word in twenty changed, among texts that share a long passage but are no copies."""
+    notice = prose(60)
+    pairs = [prose(300).split() for _ in range(60)]
+    edit = lambda words: " ".join("edited" if rng.random() < 0.05 else w for w in words)
+    texts = [t for w in pairs for t in (" ".join(w), edit(w))] + [f"{notice} {prose(200)}" for _ in range(60)]
+    got = [r["class_id"] for r in near_copies.near_copy_classes(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert sum(got[2 * i] == got[2 * i + 1] for i in range(60)) >= 54
+    assert got[120:] == list(range(120, 180))
+
+
+def test_pairs_grow_with_the_group(spark, monkeypatch):
+    """Twice as many near copies of one text cost at most about twice as many comparisons."""
+    counts = []
+    linked = near_copies._linked
+    monkeypatch.setattr(near_copies, "_linked", lambda pairs, *rest: counts.append(pairs.count()) or linked(pairs, *rest))
+    original = prose(150).split()
+    totals = []
+    for n in (200, 400):
+        counts.clear()
+        texts = [" ".join("edited" if rng.random() < 0.03 else w for w in original) for _ in range(n)]
+        near_copies.near_copy_classes(frame(spark, texts)).collect()
+        totals.append(sum(counts))
+    assert totals[1] <= 3 * totals[0]
