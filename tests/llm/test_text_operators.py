@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.llm.neighbours import with_next
 from sensorlake.llm import chat, fingerprints, html_text, id_files, mixing, near_copies, packing, quality, repeats, url_rules
 
 rng = random.Random(3)
@@ -288,3 +289,13 @@ def test_pairs_grow_with_the_group(spark, monkeypatch):
         near_copies.near_copy_classes(frame(spark, texts)).collect()
         totals.append(sum(counts))
     assert totals[1] <= 3 * totals[0]
+
+
+@pytest.mark.parametrize("ids", [[], [5], [3, 9], [i * i * 1_000_003 - 10**9 for i in range(700)], list(range(100))])
+def test_next_rows_follow_in_a_ring(spark, ids):
+    rows = spark.createDataFrame([(i, f"t{i}", "x") for i in rng.sample(ids, len(ids))] + [(None, "no id", "x")], "n long, text string, top string")
+    order = sorted(ids, reverse=True)
+    want = {i: f"t{following}" for i, following in zip(order, order[1:] + order[:1])}
+    found = with_next(rows, "n", ["text"])
+    assert found.columns == ["n", "text", "top", "next_text"]
+    assert {r["n"]: r["next_text"] for r in found.collect()} == want and found.count() == len(ids)
