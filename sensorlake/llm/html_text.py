@@ -12,7 +12,7 @@ article stays with it and a stray paragraph in a menu does not.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -59,18 +59,37 @@ ARTICLE_WORDS = frozenset("article content main post entry story body text".spli
 _NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 #: Weights of the classifier, in units of a cut between two sibling blocks.
-IN_FURNITURE, IN_ARTICLE, IN_NAMED_ARTICLE, LINKS, FULL_LENGTH = 30.0, 8.0, 3.0, 6.0, 4.0
+IN_FURNITURE, IN_ARTICLE, IN_NAMED_ARTICLE, LINKS, FULL_LENGTH, OUTSIDE = 30.0, 8.0, 3.0, 6.0, 4.0, 1.0
 SIBLINGS = 1.0
 
 
+@dataclass(eq=False)
+class Node:
+    """A block element's place in the document tree."""
+
+    number: int
+    depth: int
+    parent: Node | None
+
+
+@dataclass(eq=False)
+class Named:
+    """An element whose name speaks of page furniture, and the length of the article text inside it."""
+
+    outer: Named | None
+    article: int = 0
+    furniture: bool = True
+
+
 @dataclass
 class Block:
     """Text between two block boundaries and what surrounds it."""
 
     text: str
-    path: tuple[int, ...]
+    node: Node
     linked: int
     furniture: bool
+    named: Named | None
     article: bool
     named_article: bool
 
@@ -78,52 +97,65 @@ class Block:
 @dataclass
 class _Open:
     tag: str
-    number: int
-    furniture: bool
-    article: bool
-    named_article: bool
+    node: Node
+    #: Place in the stack of the innermost block element.
+    block_at: int
+    furniture: bool = False
+    named: Named | None = None
+    article: bool = False
+    named_article: bool = False
 
 
 class BlockParser(HTMLParser):
-    """Splits a page into blocks; tolerates unclosed and stray tags."""
+    """Splits a page into blocks; tolerates unclosed and stray tags.
+
+    The work grows with the page's length, however deep its elements are nested.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack = [_Open("", 0, False, False, False)]
+        self.stack = [_Open("", Node(0, 0, None), 0)]
+        self.open: Counter[str] = Counter()
         self.blocks: list[Block] = []
+        self.named: list[Named] = []
         self.pieces: list[str] = []
-        self.linked = self.hidden = self.links = self.count = 0
+        self.linked = self.hidden = self.count = 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Markup such as ``<![if IE]>`` is no text; what is no known section ends at the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
 
     def flush(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
             top = self.stack[-1]
-            path = tuple(o.number for o in self.stack if o.tag in BLOCKS)
-            self.blocks.append(Block(text, path, self.linked, top.furniture, top.article, top.named_article))
+            self.blocks.append(Block(text, top.node, self.linked, top.furniture, top.named, top.article, top.named_article))
         self.pieces, self.linked = [], 0
 
     def _leave(self, depth: int) -> None:
         for gone in self.stack[depth:]:
             self.hidden -= gone.tag in HIDDEN
-            self.links -= gone.tag == "a"
+            self.open[gone.tag] -= 1
         del self.stack[depth:]
 
     def _end_siblings(self, tag: str) -> None:
         """Leave the open elements that the start of ``tag`` ends."""
         ended, bounds = ENDED_BY_START[tag]
-        depth = 0
-        for i in range(len(self.stack) - 1, 0, -1):
+        left = sum(self.open[t] for t in ended)
+        depth, i = 0, len(self.stack) - 1
+        while left and i > 0 and self.stack[i].tag not in bounds - ended:
             if self.stack[i].tag in ended:
-                depth = i
-            elif self.stack[i].tag in bounds:
-                break
+                depth, left = i, left - 1
+            i -= 1
         if depth:
             self._leave(depth)
 
     def _end_head(self) -> None:
-        at = next((i for i, o in enumerate(self.stack) if o.tag == "head"), 0)
-        if at:
-            self._leave(at)
+        if self.open["head"]:
+            self._leave(next(i for i, o in enumerate(self.stack) if o.tag == "head"))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or (self.stack[-1].tag == "head" and tag not in HEAD_CONTENT):
@@ -136,7 +168,7 @@ class BlockParser(HTMLParser):
             self._end_siblings(tag)
         if tag in BLOCKS:
             # A block element ends an open paragraph and the text styles opened in it.
-            at = next((i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i].tag in BLOCKS), 0)
+            at = self.stack[-1].block_at
             if self.stack[at].tag == "p":
                 self._leave(at)
         if tag in EMPTY:
@@ -145,19 +177,25 @@ class BlockParser(HTMLParser):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         words = {w.lower() for w in _NAME_PARTS.findall(names)} if names else set()
         outer_header = tag == "header" and not (top.article or top.named_article)
-        furniture = tag in FURNITURE or outer_header or (tag not in ("html", "body") and not words.isdisjoint(FURNITURE_WORDS))
+        named = top.named
+        if tag not in ("html", "body") and not words.isdisjoint(FURNITURE_WORDS):
+            named = Named(top.named)
+            self.named.append(named)
         self.count += 1
+        block = tag in BLOCKS
         self.stack.append(
             _Open(
                 tag,
-                self.count,
-                top.furniture or furniture,
+                Node(self.count, top.node.depth + 1, top.node) if block else top.node,
+                len(self.stack) if block else top.block_at,
+                top.furniture or tag in FURNITURE or outer_header,
+                named,
                 top.article or tag in ("article", "main"),
                 top.named_article or not words.isdisjoint(ARTICLE_WORDS),
             )
         )
         self.hidden += tag in HIDDEN
-        self.links += tag == "a"
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -165,35 +203,62 @@ class BlockParser(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i].tag == tag), 0)
         if tag in BLOCKS:
             self.flush()
-        if at:
-            self._leave(at)
+        if self.open[tag]:
+            self._leave(next(i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i].tag == tag))
 
     def handle_data(self, data: str) -> None:
         if self.stack[-1].tag == "head" and data.strip():
             self._end_head()
         if not self.hidden:
             self.pieces.append(data)
-            if self.links:
+            if self.open["a"]:
                 self.linked += len(data)
 
-
-def costs(block: Block) -> tuple[float, float]:
-    """What it costs to call the block boilerplate, and to call it main text."""
+    def close(self) -> None:
+        """End the page, and settle which names really mean furniture.
+
+        An element that holds most of the article is a wrapper, whatever it is
+        called (``content-with-sidebar``).
+        """
+        super().close()
+        self.flush()
+        for block in self.blocks:
+            if block.named and block.article and not block.furniture:
+                block.named.article += len(block.text)
+        whole = sum(len(b.text) for b in self.blocks if b.article and not b.furniture)
+        for named in reversed(self.named):
+            if named.outer:
+                named.outer.article += named.article
+        for named in self.named:
+            named.furniture = 2 * named.article <= whole or bool(named.outer and named.outer.furniture)
+        for block in self.blocks:
+            block.furniture |= bool(block.named and block.named.furniture)
+
+
+def costs(block: Block, marked: bool) -> tuple[float, float]:
+    """What it costs to call the block boilerplate, and to call it main text.
+
+    On a page with a ``marked`` article, text without any sign of belonging to
+    it is boilerplate; on other pages it is main text.
+    """
     link_share = min(block.linked / len(block.text), 1.0)
     length = min(len(block.text) / 200, 1.0)
     main = IN_ARTICLE * block.article + IN_NAMED_ARTICLE * block.named_article + FULL_LENGTH * length * (1 - link_share)
-    other = IN_FURNITURE * block.furniture + LINKS * link_share * (not block.article) + 1.0
+    other = IN_FURNITURE * block.furniture + LINKS * link_share * (not block.article) + OUTSIDE * marked
     return main, other
 
 
 def nearness(a: Block, b: Block) -> float:
     """Cost of cutting between neighbours: less for each tree level that parts them."""
-    shared = next((i for i, (x, y) in enumerate(zip(a.path, b.path)) if x != y), min(len(a.path), len(b.path)))
-    apart = max(len(a.path), len(b.path)) - shared
-    return SIBLINGS / max(apart, 1)
+    x, y = a.node, b.node
+    while x is not y:
+        if x.depth >= y.depth:
+            x = x.parent
+        else:
+            y = y.parent
+    return SIBLINGS / max(a.node.depth - x.depth, b.node.depth - x.depth, 1)
 
 
 def minimum_cut(main: list[float], other: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -267,13 +332,13 @@ def main_text(html: str) -> str:
     parser = BlockParser()
     parser.feed(html)
     parser.close()
-    parser.flush()
     blocks = parser.blocks
-    weighed = [costs(b) for b in blocks]
+    marked = any((b.article or b.named_article) and not b.furniture for b in blocks)
+    weighed = [costs(b, marked) for b in blocks]
     edges = [(i, i + 1, nearness(blocks[i], blocks[i + 1])) for i in range(len(blocks) - 1)]
-    last: dict[tuple[int, ...], int] = {}
+    last: dict[int, int] = {}
     for i, b in enumerate(blocks):
-        parent = b.path[:-1]
+        parent = (b.node.parent or b.node).number
         if last.get(parent, i - 1) != i - 1:
             edges.append((last[parent], i, SIBLINGS / 2))
         last[parent] = i

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import struct
+import time
 from collections import Counter
 
 import pytest
@@ -93,6 +94,35 @@ def test_page_text_with_end_tags_left_out(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<![foo bar]><article><p>One<![endif]><![ ><p>Two</article><![x", "One\nTwo"),
+        ("<div class='content-with-sidebar'><article><p>Text</article><div class=sidebar>Side</div></div>", "Text"),
+        ("<article><p>The article itself</article><div class=related><article>Other</article></div>", "The article itself"),
+        ("<h1>Title</h1><p>Short.</p><p>" + "A long paragraph. " * 20 + "</p><p>End.</p><nav><a href=x>Home</a></nav>", None),
+        ("Plain short text", "Plain short text"),
+    ],
+)
+def test_page_text_of_unusual_pages(page, text):
+    found = html_text.main_text(page)
+    assert found == text if text is not None else found.split("\n")[:2] == ["Title", "Short."] and found.endswith("\nEnd.")
+
+
+@pytest.mark.parametrize("part", ["<div>", "<b>", "<li><div>", "<div class=ad>", "</i><p>x<b>", "<div>x"])
+def test_page_text_takes_deeply_nested_pages(part):
+    start = time.perf_counter()
+    html_text.main_text("<article>" + part * 100_000 + "Text")
+    assert time.perf_counter() - start < 20
+
+
+def test_page_text_of_odd_rows(spark):
+    rows = [(1, None, None, "x"), (2, "u", "", "x"), (3, "u", "<p>a &amp;\n b", "x"), (3, "u", "<p>a &amp;\n b", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    assert sorted(map(tuple, html_text.extract_text(pages).collect()), key=repr) == [(1, None, ""), (2, "u", ""), (3, "u", "a & b"), (3, "u", "a & b")]
+    assert html_text.extract_text(pages.limit(0)).collect() == []
+
+
 def test_minimum_cut_is_cheapest():
     for _ in range(60):
         n = rng.randint(1, 7)
