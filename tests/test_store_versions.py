@@ -14,10 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.plans import ingest, revise, store_run
+from sensorlake.plans.archive import archive_stored_files
 from sensorlake.schemas import CALIBRATION, PROCESSED
 from sensorlake.session import checkpoint_root
 from sensorlake.sources import landing, versions
 from sensorlake.sources.landed_rows import read_landed
+from sensorlake.streaming.latest_stream import latest_readings, update_latest
 from sensorlake.streaming.store_stream import start_store_stream
 from tests import landing_fixture as fx
 
@@ -155,3 +157,43 @@ def test_files_of_any_name_and_type_are_read(spark, tmp_path):
     stored = versions.read_current(spark, str(tmp_path / "store"))
     assert {r.timestamp for r in stored.select("timestamp").distinct().collect()} == {"2024-03-21T05:30:00"}
     assert [r.battery_level for r in stored.where(F.col("source_file") == "b[1].parquet").collect()] == [5.0]
+
+
+def test_archive_moves_only_finished_files_and_replaces_none(spark, tmp_path):
+    folder, path, ledger, schemas = (str(tmp_path / n) for n in ("landing", "store", "ledger", "schemas"))
+    for name in ("done 1+.parquet", "edited.parquet", "taken.parquet", "undated.parquet"):
+        landed(folder, name, [1], day="2024-03-21" if name != "undated.parquet" else "bad")
+    sums = {n: "old" for n in os.listdir(folder) if n.endswith(".parquet")}
+    ingest.reingest_files(spark, hashed(spark, folder, sums), ledger, schemas).collect()
+    store_run.run_store(spark, folder, path, spark.createDataFrame(PLAIN, CALIBRATION))
+    landed(folder, "new.parquet", [1])
+    landed(os.path.join(folder, "archive"), "taken.parquet", [7, 8])
+    files = hashed(spark, folder, sums | {"new.parquet": "x", "edited.parquet": "new"})
+    found = {r.filename: (r.moved, r.reason) for r in archive_stored_files(spark, folder, files, ledger, path).collect()}
+    assert found == {
+        "done 1+.parquet": (True, None),
+        "edited.parquet": (False, "changed"),
+        "taken.parquet": (False, "name_taken"),
+        "undated.parquet": (False, "not_stored"),
+        "new.parquet": (False, "not_ingested"),
+    }
+    archived = lambda: {n: pq.read_table(os.path.join(folder, "archive", n)).num_rows for n in os.listdir(os.path.join(folder, "archive")) if n.endswith(".parquet")}
+    assert archived() == {"done 1+.parquet": 1, "taken.parquet": 2} and "done 1+.parquet" not in os.listdir(folder)
+    again = archive_stored_files(spark, folder, hashed(spark, folder, sums | {"edited.parquet": "new"}), ledger, path)
+    assert again.where("moved").count() == 0 and archived() == {"done 1+.parquet": 1, "taken.parquet": 2}
+
+
+def test_latest_readings_do_not_depend_on_the_order_of_files(spark, tmp_path):
+    checkpoint_root(spark)
+    folder = str(tmp_path / "landing")
+    landed(folder, "a_20240321.parquet", [1, 2])
+    landed(folder, "b_20240322.parquet", [5, 4], day="2024-03-22")
+    landed(folder, "c_20240320.parquet", [9], day="2031-01-01")
+    landed(folder, "no day.parquet", [6], day="2024-03-20")
+    files = landing.listed_parquet(landing.list_folder(spark, folder)).orderBy("filename").collect()
+    for order in (files, files[::-1]):
+        path = str(tmp_path / f"latest{order is files}")
+        for k, file in enumerate(order):
+            for _ in range(2 if k == 1 else 1):
+                update_latest(spark.createDataFrame([file], landing.FOLDER_LISTING), path, spark.createDataFrame(PLAIN, CALIBRATION), f"batch-{k}")
+        assert [tuple(r) for r in latest_readings(spark, path).collect()] == [("S1", "temperature", "2024-03-22T06:30:00", 4.0, 4.0, 0)]
