@@ -25,14 +25,6 @@ def daily_means(df: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     )
 
 
-def with_daily_avg(df: DataFrame, keys: list[str] = SERIES) -> DataFrame:
-    """Repeat the series' mean for the row's date on every row (null date: null)."""
-    w = Window.partitionBy(*keys, "date")
-    return df.withColumn(
-        "daily_avg", F.when(F.col("date").isNotNull(), F.avg("calibrated_value").over(w))
-    )
-
-
 def hot_groups(df: DataFrame, keys: list[str], min_rows: int) -> list:
     """Key tuples of groups with at least ``min_rows`` rows (at most rows / ``min_rows``)."""
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.quality import quality_report
-from sensorlake.schemas import REPORT_COLUMNS, STORE_PARTITIONS, STORED, STORED_COLUMNS
+from sensorlake.schemas import REPORT_COLUMNS, STORE_PARTITIONS, STORED
 from sensorlake.session import path_exists
 from sensorlake.sources import landing
 
