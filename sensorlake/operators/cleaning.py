@@ -6,12 +6,52 @@ Everything is computed per landed file: a series is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.numeric import coerce_numeric
 from sensorlake.schemas import RAW_COLUMNS, REQUIRED, SERIES
 
+#: Raw rows from which one series is too large for a task.
+HOT_SERIES_ROWS = 5_000_000
+
+
+def hot_series(raw: DataFrame, min_rows: int) -> DataFrame | None:
+    """Keys of the series with at least ``min_rows`` raw rows; None if there are none.
+
+    A series lies in one file, so rows per file are counted first, which reads
+    one column and shuffles a row per file.  Only files that are large enough
+    are counted by series.  At most (raw rows / ``min_rows``) files and keys
+    qualify, so both lists are small by construction.
+    """
+    large = lambda rows, *keys: rows.groupBy(*keys).count().where(F.col("count") >= min_rows).select(*keys)
+    files = large(raw, "source_file").collect()
+    if not files:
+        return None
+    session = raw.sparkSession
+    in_files = raw.join(F.broadcast(session.createDataFrame(files, "source_file string")), "source_file", "left_semi")
+    keys = large(in_files, *SERIES).collect()
+    return session.createDataFrame(keys, raw.select(*SERIES).schema) if keys else None
+
+
+def by_series_size(
+    raw: DataFrame,
+    usual: Callable[[DataFrame], DataFrame],
+    split: Callable[[DataFrame], DataFrame],
+    min_rows: int | None = HOT_SERIES_ROWS,
+) -> DataFrame:
+    """``usual`` of all series that fit a task, and ``split`` of those with ``min_rows`` raw rows or more.
+
+    Both give the same columns.  With None for ``min_rows`` every series counts as usual.
+    """
+    keys = hot_series(raw, min_rows) if min_rows else None
+    if keys is None:
+        return usual(raw)
+    cold = raw.join(F.broadcast(keys), SERIES, "left_anti")
+    return usual(cold).unionByName(split(raw.join(F.broadcast(keys), SERIES, "left_semi")))
+
 
 def dedup_rows(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Drop exact repeats within each file; copies in other files stay.
@@ -79,6 +119,16 @@ def add_zscore(df: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     )
 
 
+def add_windowed_zscore(df: DataFrame) -> DataFrame:
+    """:func:`add_zscore` for series that fit a task, without reading the rows a second time.
+
+    Rows that are already partitioned by series are not shuffled again.
+    """
+    w = Window.partitionBy(*SERIES)
+    stats = {"_mean": F.avg("value").over(w), "_sd": F.stddev_pop("value").over(w)}
+    return df.withColumns(stats).withColumn("zscore", zscore_expr()).drop("_mean", "_sd")
+
+
 def drop_unparsed(df: DataFrame) -> DataFrame:
     """Drop rows whose value did not parse."""
     return df.where(F.col("value").isNotNull())
@@ -94,25 +144,22 @@ def clean_raw(raw: DataFrame) -> DataFrame:
     return drop_incomplete(dedup_rows(raw))
 
 
-def outlier_counts(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Per series: rows, parsed rows, outliers beyond ``threshold`` and kept rows."""
-    cleaned = coerce_values(clean_raw(raw)).select(*SERIES, "value")
-    per_series = cleaned.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("value").alias("numeric_rows"),
-        F.avg("value").alias("_mean"),
-        F.stddev_pop("value").alias("_sd"),
-    )
-    scored = drop_unparsed(cleaned).join(per_series.select(*SERIES, "_mean", "_sd"), SERIES)
-    outliers = (
-        scored.where(F.abs(zscore_expr()) > F.lit(threshold))
-        .groupBy(*SERIES)
-        .agg(F.count(F.lit(1)).alias("outliers"))
-    )
-    return (
-        per_series.drop("_mean", "_sd")
-        .join(outliers, SERIES, "left")
-        .withColumn("outliers", F.coalesce("outliers", F.lit(0)).cast("long"))
-        .withColumn("kept", F.col("numeric_rows") - F.col("outliers"))
-        .select(*SERIES, "rows", "numeric_rows", "outliers", "kept")
-    )
+def outlier_counts(
+    raw: DataFrame, threshold: float = 3.0, hot_series_rows: int | None = HOT_SERIES_ROWS
+) -> DataFrame:
+    """Per series: rows, parsed rows, outliers beyond ``threshold`` and kept rows.
+
+    Usual series take one exchange, which repeat removal, scores and counts share.
+    """
+
+    def counted(scored: DataFrame) -> DataFrame:
+        return scored.groupBy(*SERIES).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("value").alias("numeric_rows"),
+            F.count_if(F.abs("zscore") > threshold).alias("outliers"),
+        )
+
+    values = lambda rows: coerce_values(clean_raw(rows)).select(*SERIES, "value")
+    usual = lambda rows: counted(add_windowed_zscore(values(rows.repartition(*SERIES))))
+    counts = by_series_size(raw, usual, lambda rows: counted(add_zscore(values(rows))), hot_series_rows)
+    return counts.withColumn("kept", F.col("numeric_rows") - F.col("outliers"))

@@ -14,7 +14,9 @@ from sensorlake.functions.numeric import coerce_numeric, percent_round
 from sensorlake.functions.timeparse import local_date, local_text, parse_timestamp
 from sensorlake.operators.calibration import calibrate_and_flag, calibration_lookup
 from sensorlake.operators.cleaning import (
+    add_windowed_zscore,
     add_zscore,
+    by_series_size,
     clean_raw,
     coerce_values,
     count_copies,
@@ -79,8 +81,13 @@ def complete_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned, parsed raw readings with their z-score within the file's series."""
-    parsed = drop_unparsed(coerce_values(clean_raw(raw_readings(spark, folder))))
-    return add_zscore(parsed).select(*SERIES, "timestamp", "value", "zscore")
+    parsed = lambda raw: drop_unparsed(coerce_values(clean_raw(raw)))
+    scored = by_series_size(
+        raw_readings(spark, folder),
+        lambda raw: add_windowed_zscore(parsed(raw.repartition(*SERIES))),
+        lambda raw: add_zscore(parsed(raw)),
+    )
+    return scored.select(*SERIES, "timestamp", "value", "zscore")
 
 
 def series_outliers(spark: SparkSession, folder: str) -> DataFrame:
