@@ -19,7 +19,9 @@ from __future__ import annotations
 import hashlib
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,9 +39,12 @@ _FOOTER = struct.Struct("<qq")
 SHARD_SCHEMA = "part long, name string, n_docs long, n_ids long"
 READ_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
-#: Documents that the dictionary is trained on, and its size in bytes.
+#: Documents that the dictionary is trained on, the characters read of each, and its largest size in bytes.
 TRAINING_DOCUMENTS = 1000
+TRAINING_CHARACTERS = 20_000
 DICTIONARY_BYTES = 65_536
+#: Pieces in which arrays are handed to the trainer, their least number and least total size.
+_PIECE_BYTES, _LEAST_PIECES, _LEAST_BYTES = 4096, 100, 20_000
 
 
 def id_type(vocabulary: int) -> str:
@@ -48,25 +53,45 @@ def id_type(vocabulary: int) -> str:
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
-    """A dictionary from serialized id arrays; empty if they are too few to train on."""
-    if len(samples) < 10 or sum(map(len, samples)) < 10 * DICTIONARY_BYTES:
+    """A dictionary from serialized id arrays, about a tenth of their size; empty if there are none.
+
+    The trainer refuses small input, so few samples are handed to it several times.
+    """
+    pieces = [s[i : i + _PIECE_BYTES] for s in samples for i in range(0, len(s), _PIECE_BYTES)]
+    if not pieces:
         return b""
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+    total = sum(map(len, pieces))
+    times = max(-(-_LEAST_PIECES // len(pieces)), -(-_LEAST_BYTES // total))
+    return zstandard.train_dictionary(min(DICTIONARY_BYTES, max(1024, total // 10)), pieces * times).as_bytes()
 
 
-def serialize(documents: list[tuple[int, np.ndarray]], dictionary: bytes) -> bytes:
-    """The content of one file from ``(doc_id, ids)`` in ascending order."""
-    shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    compress = zstandard.ZstdCompressor(level=3, dict_data=shared).compress
-    out, offsets = [MAGIC, hashlib.sha256(dictionary).digest()], []
-    at = sum(map(len, out))
-    for _, ids in documents:
-        frame = compress(ids.tobytes())
-        offsets.append(at)
-        out.append(frame)
-        at += len(frame)
-    index = np.array([[d for d, _ in documents], offsets, [len(i) for _, i in documents]], "<i8")
-    return b"".join([*out, index.tobytes(), _FOOTER.pack(len(documents), at)])
+class IdFileWriter:
+    """Writes one file document by document; only the index stays in memory."""
+
+    def __init__(self, out, dictionary: bytes) -> None:
+        shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        self._compress = zstandard.ZstdCompressor(level=3, dict_data=shared).compress
+        self.out, self.at = out, 0
+        self.doc_ids, self.offsets, self.sizes = array("q"), array("q"), array("q")
+        self._write(MAGIC + hashlib.sha256(dictionary).digest())
+
+    def _write(self, data: bytes) -> None:
+        self.out.write(data)
+        self.at += len(data)
+
+    def add(self, doc_id: int, ids: np.ndarray) -> None:
+        """Write the next document; ids ascend."""
+        self.doc_ids.append(doc_id)
+        self.offsets.append(self.at)
+        self.sizes.append(len(ids))
+        self._write(self._compress(ids.tobytes()))
+
+    def finish(self) -> None:
+        """Write the index."""
+        end = self.at
+        for column in (self.doc_ids, self.offsets, self.sizes):
+            self._write(np.array(column, "<i8").tobytes())
+        self._write(_FOOTER.pack(len(self.doc_ids), end))
 
 
 class IdFile:
@@ -97,23 +122,27 @@ def _folder(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
-def write_id_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1) -> DataFrame:
+def write_id_files(
+    docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1, plain: bool = False
+) -> DataFrame:
     """Write the ids of ``docs (doc_id, text)`` to the new folder ``path``; one row per file.
 
     ``path`` lies in storage that all workers share.  A document's ids end with
     ``end_id``; a null or empty text has that id only; rows with equal
     ``doc_id`` are written each.  Other columns are ignored.  A file appears
     under its name only when it is whole, so a task can run again after a loss.
+    With ``plain``, strings of special tokens in texts count as ordinary text.
     The dictionary is trained on ``TRAINING_DOCUMENTS`` documents, chosen by
-    the hash of their id.
+    the hash of their id, of which it sees ``TRAINING_CHARACTERS`` at most.
     """
     definition = read_tokenizer(tokenizer_path)
     encode = encoder(definition).encode
     dtype = id_type(encoder(definition).vocabulary)
     texts = docs.select("doc_id", full_text().alias("text"))
-    chosen = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    sampled = texts.select("doc_id", F.left("text", F.lit(TRAINING_CHARACTERS)).alias("text"))
+    chosen = sampled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     narrow = lambda ids: np.frombuffer(ids, "<u4").astype(dtype)
-    dictionary = train_dictionary([narrow(encode(r["text"], end_id)).tobytes() for r in chosen.toLocalIterator()])
+    dictionary = train_dictionary([narrow(encode(r["text"], end_id, plain)).tobytes() for r in chosen.toLocalIterator()])
     files, folder = _folder(path)
     files.create_dir(folder, recursive=True)
     with files.open_output_stream(f"{folder}/dictionary") as f:
@@ -121,19 +150,20 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, encode = TaskContext.get().partitionId(), encoder(definition).encode
-        documents = []
-        for batch in batches:
-            texts, doc_ids = batch["text"].tolist(), batch["doc_id"].tolist()
-            documents += [(d, narrow(encode(t, end_id))) for d, t in zip(doc_ids, texts)]
-        if not documents:
+        first = next((b for b in batches if len(b)), None)
+        if first is None:
             return
         files, folder = _folder(path)
         name = f"part-{part:05d}.ids"
         draft = f"{folder}/_{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as f:
-            f.write(serialize(documents, dictionary))
+        with files.open_output_stream(draft, buffer_size=1 << 20) as f:
+            file = IdFileWriter(f, dictionary)
+            for batch in chain([first], batches):
+                for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
+                    file.add(doc_id, narrow(encode(text, end_id, plain)))
+            file.finish()
         files.move(draft, f"{folder}/{name}")
-        yield pd.DataFrame({"part": [part], "name": [name], "n_docs": [len(documents)], "n_ids": [sum(len(i) for _, i in documents)]})
+        yield pd.DataFrame({"part": [part], "name": [name], "n_docs": [len(file.sizes)], "n_ids": [sum(file.sizes)]})
 
     shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInPandas(write, SHARD_SCHEMA)
     shards.write.parquet(f"{path}/_files")

@@ -60,7 +60,7 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None, epochs:
     Only one row per source is shuffled, and one row of totals reaches the driver.
     """
     size = F.sum(F.length(full_text())).cast("double")
-    sizes = docs.groupBy(F.col("source").alias("_source")).agg(size.alias("_size")).where("_size > 0")
+    sizes = docs.select("source", "text").groupBy(F.col("source").alias("_source")).agg(size.alias("_size")).where("_size > 0")
     if weights is None:
         weight = F.pow("_size", F.lit(balance))
     else:
@@ -81,29 +81,34 @@ def mix_sources(
     balance: float = 0.7,
     seed: int = 17,
 ) -> DataFrame:
-    """Documents repeated to the target weights, in random order, with their ``copy`` number.
+    """Documents repeated to the target weights, in random order, with the number of each copy.
 
     ``weights`` gives the wanted share of the characters per source; a source
     it leaves out gets none.  By default a source weighs its size to the power
     ``balance``, which tempers large sources.  The result has about ``epochs``
     times the characters of ``docs``.
 
-    Needs ``doc_id``, ``text`` and ``source``; all columns are returned.  A
-    null source is a source of its own in the default weights.  Sources that
+    Needs ``doc_id``, ``text`` and ``source``; all columns are returned.  The
+    copy's number, from 1, is a last column ``copy``; if ``docs`` has one of
+    that name, underscores are added until the name is free.  A null source is a source of its own in the default weights.  Sources that
     hold no text are left out.  Rows that are equal get equal counts.
     Documents are dealt to partitions by a hash of document and copy, so a
     source that holds most rows is spread like any other.
     """
+    number = "copy"
+    while number.lower() in map(str.lower, docs.columns):
+        number += "_"
+    # Within a struct, columns of any name stay apart from those added here.
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
     rates = repetition_rates(docs, weights, epochs, balance)
-    seeds = (F.lit(seed), F.col("doc_id"))
-    copies = F.sequence(F.lit(1), F.col("_copies"))
+    count = poisson_count(F.col("_rate"), F.lit(seed), F.col("doc.doc_id"))
+    copies = F.filter(F.sequence(F.lit(0), count), lambda i: i > 0)
     return (
-        docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_copies", poisson_count(F.col("_rate"), *seeds))
-        .where("_copies > 0")
-        .select(*(F.col(f"`{c}`") for c in docs.columns if c != "copy"), F.explode(copies).alias("copy"))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "copy"))
-        .repartition("_order")
-        .sortWithinPartitions("_order")
-        .drop("_order")
+        whole.join(rates, F.col("doc.source").eqNullSafe(F.col("_source")))
+        .withColumn("copies", copies)
+        .select("doc", F.explode("copies").alias("copy"))
+        .withColumn("order", F.xxhash64(F.lit(seed + 1), "doc.doc_id", "copy"))
+        .repartition("order")
+        .sortWithinPartitions("order")
+        .select("doc.*", F.col("copy").alias(number))
     )

@@ -93,7 +93,7 @@ class HarmonicPacker:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 2048, spare: int = 48
+    docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 2048, spare: int = 48, plain: bool = False
 ) -> DataFrame:
     """Pieces of ``docs (doc_id, text)`` with their place in a sequence.
 
@@ -102,6 +102,7 @@ def pack_documents(
     ``doc_tokens``, ``sequence_id`` and ``offset`` there.  A document's ids end
     with ``end_id``, so a null or empty text is one token.  Repeated rows are
     packed each; other columns are ignored.  ``capacity`` is a power of two.
+    With ``plain``, strings of special tokens in texts count as ordinary text.
     Sequence ids carry the partition's number: a task that runs again after a
     loss gives the same rows.
     """
@@ -114,7 +115,7 @@ def pack_documents(
         for batch in batches:
             texts, doc_ids = batch["text"].tolist(), batch["doc_id"].tolist()
             for part in in_parts([len(t) for t in texts]):
-                yield frame([r for d, t in zip(doc_ids[part], texts[part]) for r in packer.add(d, encode(t, end_id))])
+                yield frame([r for d, t in zip(doc_ids[part], texts[part]) for r in packer.add(d, encode(t, end_id, plain))])
         yield frame(list(packer.finish()))
 
     return docs.select("doc_id", full_text().alias("text")).mapInPandas(pack, PACKED_SCHEMA)

@@ -297,10 +297,14 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     texts without a repeat are left as they are, null and empty ones too.
     """
     changed = find_repeats(docs, length).where("size(spans) > 0")
-    cut = changed.select(F.col("doc_id").alias("_id"), F.col("kept").alias("_kept"))
-    whole = F.make_valid_utf8(F.col("_kept").cast("string"))
-    text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.replace(whole, F.lit("\ufffd"), F.lit("")))
-    out = docs.join(cut, docs["doc_id"] == F.col("_id"), "left").withColumn("text", text)
+    cut = changed.select(F.col("doc_id").alias("id"), "kept")
+    # Within a struct, columns of any name stay apart from those added here.
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    valid = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.col("id").isNull(), F.col("doc.text")).otherwise(F.replace(valid, F.lit("\ufffd"), F.lit("")))
+    out = whole.join(cut, F.col("doc.doc_id") == F.col("id"), "left").withColumn("text", text)
+    changed_columns = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.where("_id is null or length(trim(text)) > 0").select(*(F.col(f"`{c}`") for c in docs.columns))
+        changed_columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    columns = [changed_columns.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]
+    return out.where("id is null or length(trim(text)) > 0").select(*columns)

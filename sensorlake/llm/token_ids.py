@@ -51,16 +51,18 @@ class TextEncoder:
 
     Splitting tokenizers never join a space-separated word with the one before
     it, so the ids of a text are those of its words, each with the space before
-    it, one after another.  Strings of special tokens in a text are ordinary
-    text.  ``definition`` is the content of a ``tokenizers`` file whose model
-    works on bytes.  Only the model and the normalizer see new words, which
-    saves the bookkeeping of positions in the text.
+    it, one after another.  Only the model and the normalizer see new words,
+    which saves the bookkeeping of positions in the text.  Texts that hold the
+    string of an added token, such as ``<|endoftext|>``, go to the tokenizer
+    whole, which gives that token's id.  ``definition`` is the content of a
+    ``tokenizers`` file whose model works on bytes.
     """
 
     def __init__(self, definition: str) -> None:
         tokenizer = Tokenizer.from_str(definition)
         normalizer, model, letters = tokenizer.normalizer, tokenizer.model, _byte_letters()
-        steps = json.loads(definition)["pre_tokenizer"]
+        read = json.loads(definition)
+        steps = read["pre_tokenizer"]
         own = [s["pattern"]["Regex"] for s in steps.get("pretokenizers", []) if s["type"] == "Split"]
         split = regex.compile(own[0] if own else BYTE_LEVEL_PATTERN).findall
 
@@ -74,14 +76,22 @@ class TextEncoder:
             return b"".join([parts[p] for p in split(normalizer.normalize_str(text) if normalizer else text)])
 
         self.vocabulary = tokenizer.get_vocab_size()
+        self.added = [t["content"] for t in read.get("added_tokens", [])]
+        self.whole = tokenizer.encode
         self.first = word
         self.later = _Cache(lambda w: word(" " + w))
 
-    def encode(self, text: str, end_id: int) -> bytes:
-        """Ids of the text, followed by ``end_id``."""
+    def encode(self, text: str, end_id: int, plain: bool = False) -> bytes:
+        """Ids of the text, followed by ``end_id``.
+
+        With ``plain``, strings of added tokens are ordinary text, so that a
+        document cannot pose as several.
+        """
+        end = end_id.to_bytes(4, "little")
+        if not plain and any(t in text for t in self.added):
+            return np.array(self.whole(text, add_special_tokens=False).ids, "<u4").tobytes() + end
         first, *later = _WORD_START.split(text)
-        ids = b"".join(map(self.later.__getitem__, later))
-        return self.first(first) + ids + end_id.to_bytes(4, "little")
+        return self.first(first) + b"".join(map(self.later.__getitem__, later)) + end
 
 
 @lru_cache(maxsize=2)

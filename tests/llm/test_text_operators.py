@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import struct
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from sensorlake.llm.neighbours import with_next
-from sensorlake.llm import chat, fingerprints, html_text, id_files, mixing, near_copies, packing, quality, repeats, url_rules
+from sensorlake.llm import chat, fingerprints, html_text, id_files, mixing, near_copies, packing, quality, repeats, token_ids, url_rules
 
 rng = random.Random(3)
 WORDS = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(3000)]
@@ -22,6 +25,9 @@ prose = lambda n: " ".join(rng.choices(WORDS, k=n))
 #: Odd texts: null, empty, white space, one word, repeats, no ASCII, and very long.
 ODD = [None, "", " \n\t ", "word", "a a a a a a a a", "é ß\u00a0ñ 漢字 " * 30, prose(30_000)]
 
+#: Invented texts that hold strings of special tokens.
+SPECIAL = ["<|endoftext|>", "One<|endoftext|> two  <|startoftext|>Three <|endoftext", " <|endoftext|><|endoftext|> x"]
+
 
 @pytest.fixture(scope="module", autouse=True)
 def checkpoints(spark, tmp_path_factory):
@@ -38,11 +44,11 @@ def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def ids_by_library(name, text):
+def ids_by_library(name, text, plain=False):
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(tokenizer(name))
-    t.encode_special_tokens = True
+    t.encode_special_tokens = plain
     return [*t.encode(text or "", add_special_tokens=False).ids, 1]
 
 
@@ -141,8 +147,46 @@ def test_mixing_meets_weights(spark):
     assert set(odd.columns) < set(mixing.mix_sources(odd).columns) and mixing.mix_sources(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_token_ids_equal_the_library(name):
+    encode = token_ids.encoder(token_ids.read_tokenizer(tokenizer(name))).encode
+    for text in [*SPECIAL, *ODD[1:], "It's  42\n\n\u2003x"]:
+        for plain in (False, True):
+            assert np.frombuffer(encode(text, 1, plain), "<u4").tolist() == ids_by_library(name, text, plain)
+
+
+def test_columns_of_any_name_survive(spark):
+    """Extra columns named like those that an operator adds for its own use."""
+    passage = prose(80)
+    names = ["copy", "_rate", "_source", "order", "_order", "doc", "copies", "id", "_id", "kept", "_kept", "a.b"]
+    schema = ", ".join(["doc_id long", "text string", "source string", "n_chars int", *(f"`{n}` int" for n in names)])
+    docs = spark.createDataFrame([(i, f"{passage} {i}" if i < 2 else prose(40), "s", 0, *range(len(names))) for i in range(40)], schema)
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "copy_"]
+    assert {tuple(r)[4:-1] for r in mixed.collect()} == {tuple(range(len(names)))}
+    cut = repeats.without_repeats(docs)
+    rows = cut.collect()
+    assert cut.columns == docs.columns and len(rows) == 40
+    assert all(r["n_chars"] == len(r["text"]) < 5 for r in rows if r["doc_id"] < 2) and {tuple(r)[4:] for r in rows} == {tuple(range(len(names)))}
+
+
+def test_mixing_draws_poisson_counts(spark):
+    """Counts against the inverse distribution, walked in plain Python at the same random numbers."""
+    means = [0.0, 0.2, 1.0, 3.7, 15.9]
+    rows = spark.range(400).select("id", F.explode(F.array(*map(F.lit, means))).alias("mean"))
+    drawn = rows.select("mean", mixing._uniform(F.lit(3), F.col("id"), F.lit(1)).alias("u"), mixing.poisson_count(F.col("mean"), F.lit(3), F.col("id")).alias("n"))
+    for mean, u, n in drawn.collect():
+        want, term = 0, math.exp(-mean)
+        total = term
+        while total < u and mean:
+            want += 1
+            term *= mean / want
+            total += term
+        assert n == want
+
+
 def test_packing_places_every_token(spark):
-    texts = [*ODD, *(prose(rng.randint(1, 3000)) for _ in range(40))]
+    texts = [*ODD, *SPECIAL, *(prose(rng.randint(1, 3000)) for _ in range(40))]
     rows = packing.pack_documents(frame(spark, texts), tokenizer("byte_bpe_50k.json")).collect()
     for i, text in enumerate(texts):
         mine = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["start"])
@@ -284,15 +328,30 @@ def test_near_copies_of_near_copies_are_found(spark):
     assert len(set(classes)) > 1
 
 
-def test_id_files_round_trip(spark, tmp_path):
-    texts = [*ODD, *(prose(rng.randint(1, 900)) for _ in range(60))]
+@pytest.mark.parametrize("texts", [[""], ["one text"], [*ODD, *SPECIAL, *(prose(rng.randint(1, 900)) for _ in range(60))]])
+def test_id_files_round_trip(spark, tmp_path, texts):
     path, name = f"file://{tmp_path}/ids", tokenizer("word_bpe_49k.json")
-    id_files.write_id_files(frame(spark, texts), path, name)
+    files = id_files.write_id_files(frame(spark, texts), path, name).collect()
     start = 0
     for r in sorted(id_files.read_id_files(spark, path, name).collect(), key=lambda r: r["doc_id"]):
         ids = ids_by_library("word_bpe_49k.json", texts[r["doc_id"]])
         assert (r["start"], r["n_tokens"]) == (start, len(ids)) and list(struct.unpack(f"<{len(ids)}I", r["ids"])) == ids
         start += len(ids)
+    assert sum(f["n_ids"] for f in files) == start and sum(f["n_docs"] for f in files) == len(texts)
+    # However small the corpus, files depend on a trained dictionary.
+    dictionary = (tmp_path / "ids" / "dictionary").read_bytes()
+    assert dictionary
+    with open(tmp_path / "ids" / files[0]["name"], "rb") as f, pytest.raises(ValueError):
+        id_files.IdFile(f, dictionary[:-1], "<u2")
+
+
+def test_dictionary_shortens_short_documents():
+    words = [np.array(rng.choices(range(40_000), k=6), "<u2").tobytes() for _ in range(200)]
+    documents = [b"".join(rng.choices(words, k=8)) for _ in range(300)]
+    shared = zstandard.ZstdCompressionDict(id_files.train_dictionary(documents[:200]))
+    size = lambda compressor: sum(len(compressor.compress(d)) for d in documents[200:])
+    assert size(zstandard.ZstdCompressor(dict_data=shared)) < 0.7 * size(zstandard.ZstdCompressor())
+    assert id_files.train_dictionary([]) == b""
 
 
 def test_edited_copies_are_found(spark):
