@@ -37,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated so that large sources weigh less, in random order."""
-    return mixing.mix_sources(docs).drop("copy")
+    return mixing.mix_sources(docs).select(*(f"`{c}`" for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
