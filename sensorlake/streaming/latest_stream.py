@@ -21,7 +21,7 @@ from sensorlake.operators.calibration import calibrate_and_flag
 from sensorlake.operators.resends import file_day
 from sensorlake.session import checkpoint_root, configure, path_exists
 from sensorlake.sources.landed_rows import read_landed
-from sensorlake.streaming.store_stream import FILES_PER_BATCH, landed_stream
+from sensorlake.streaming.store_stream import landed_stream
 
 SERIES = ["sensor_id", "reading_type"]
 LATEST = "sensor_id string, reading_type string, timestamp string, value double, calibrated_value double, anomalous_reading int"
@@ -62,7 +62,7 @@ def start_latest_stream(
     path: str,
     checkpoint_path: str,
     calibration: DataFrame,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:

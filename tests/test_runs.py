@@ -205,3 +205,20 @@ def test_damaged_and_missing_stores_keep_the_earlier_report(spark, tmp_path):
     assert damaged.report.count() == 3
     assert sorted(r.error is not None for r in damaged.skipped.collect()) == [True, True]
     assert [n for n in os.listdir(report) if not n.startswith(".")] == ["report.csv"]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    """Any number of small files that have landed cost one batch, not one batch for every few of them."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from sensorlake.streaming.latest_stream import latest_readings, start_latest_stream
+
+    (tmp_path / "landing").mkdir()
+    for i in range(40):
+        texts = {"sensor_id": "s", "timestamp": f"2024-03-01T10:{i:02d}:00", "reading_type": "ph", "value": str(i), "battery_level": "9", "firmware": "f"}
+        pq.write_table(pa.Table.from_pylist([texts]), tmp_path / "landing" / f"field{i}_20240301.parquet")
+    progress, latest = tmp_path / "progress", str(tmp_path / "latest")
+    start_latest_stream(spark, str(tmp_path / "landing"), latest, str(progress), _calibration(spark)).awaitTermination()
+    assert [r["value"] for r in latest_readings(spark, latest).collect()] == [39.0]
+    assert [f.name for f in (progress / "commits").iterdir() if f.name.isdigit()] == ["0"]
