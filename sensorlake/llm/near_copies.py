@@ -64,7 +64,8 @@ def labelled_shingles(text: str, size: int = SHINGLE_WORDS) -> np.ndarray:
     at = np.arange(n)
     seen = np.empty(n, "u8")
     seen[order] = at - np.maximum.accumulate(np.where(first, at, 0))
-    return _mixed(shingles + seen * np.uint64(0x9E3779B97F4A7C15))
+    # First occurrences keep their hash, so a text with repeats still shares them with one without.
+    return np.where(seen > 0, _mixed(shingles + seen * np.uint64(0x9E3779B97F4A7C15)), shingles)
 
 
 def sketches(shingles: np.ndarray) -> list[int]:

@@ -354,6 +354,12 @@ def test_dictionary_shortens_short_documents():
     assert id_files.train_dictionary([]) == b""
 
 
+def test_a_repeated_passage_leaves_other_shingles_alike():
+    words = prose(200).split()
+    plain, repeating = (near_copies.labelled_shingles(" ".join(w)) for w in (words, words + ["again"] * 10))
+    assert near_copies.similarity(plain, repeating, 0.8) == 200 / 210
+
+
 def test_edited_copies_are_found(spark):
     """Pairs with one word in twenty changed, among texts that share a long passage but are no copies."""
     notice = prose(60)
