@@ -13,6 +13,13 @@ copies get its class.  A bucket's members meet its hub, not each other.  Those
 that are no near copies of the hub choose another hub among themselves, and so
 on, until a bucket's hub finds no near copy.  So the pairs compared grow with
 the number of documents in a bucket, not with its square.
+
+A hub can miss near copies that its bucket's other members have in each other.
+So the documents of every bucket that still holds several classes are searched
+for all near copies among them.  At least ``least`` of a document's words stand
+in shingles that it shares with a near copy.  Without its rarest shared
+shingles it falls short of that, so near copies always have one of these in
+common, and only documents that do are aligned.
 """
 
 from __future__ import annotations
@@ -22,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +109,11 @@ def _longest_rise(j: np.ndarray) -> np.ndarray:
     return np.array(chain[::-1])
 
 
+def _covered(at: np.ndarray, size: int = SHINGLE_WORDS) -> int:
+    """Words that the shingles at the rising positions ``at`` cover."""
+    return size + int(np.minimum(np.diff(at), size).sum()) if len(at) else 0
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float, size: int = SHINGLE_WORDS) -> float:
     """Edit similarity of two texts given by their shingles: the share of the longer one's words that align.
 
@@ -122,8 +135,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float, size: int = SHINGLE_W
     if not (np.diff(j) > 0).all():
         rise = _longest_rise(j)
         i, j = i[rise], j[rise]
-    covered = lambda x: size + int(np.minimum(np.diff(x), size).sum())
-    return min(covered(i), covered(j)) / longest
+    return min(_covered(i, size), _covered(j, size)) / longest
 
 
 def _sketched(texts: DataFrame) -> DataFrame:
@@ -165,13 +177,89 @@ def _linked(pairs: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
     return pairs.join(sequences.toDF("a", "left"), "a").join(hubs, ["b", "part"]).mapInPandas(align, "a long, b long")
 
 
+def rarest_shared(order: np.ndarray, at: np.ndarray, words: int, least: float) -> np.ndarray:
+    """The first of a document's shared shingles in ``order``, as few as leave the others short of ``least`` of its words.
+
+    ``order`` lists the shingles from the rarest to the most common one and ``at``
+    holds their positions.  Without any if all of them together fall short.
+    """
+    enough = lambda k: _covered(np.sort(at[order[k:]])) / words >= least
+    return order[: bisect_left(range(len(order) + 1), True, key=lambda k: not enough(k))]
+
+
+def _search_keys(docs: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
+    """``(shingle, doc_id, class_id, words)``: the rarest shingles that ``docs (doc_id, class_id)`` share with other classes."""
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, name, shingles in zip(batch["doc_id"], batch["class_id"], batch["shingles"]):
+                h = np.frombuffer(shingles, "i8")
+                yield pd.DataFrame({"shingle": h, "at": np.arange(len(h), dtype="i4"), "doc_id": doc, "class_id": name})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = batch.column("shared")
+            n, shingle, at = (shared.flatten().field(k).to_numpy() for k in range(3))
+            ends = np.cumsum(shared.value_lengths().to_numpy())
+            picked, rows = [], []
+            for row, (start, end, words) in enumerate(zip(np.r_[0, ends], ends, batch.column("words").to_pylist())):
+                order = np.lexsort((shingle[start:end], n[start:end]))
+                keys = shingle[start:end][rarest_shared(order, at[start:end], words, least)]
+                picked.append(keys)
+                rows.append(np.full(len(keys), row))
+            if rows:
+                docs = batch.select(["doc_id", "class_id", "words"]).take(pa.array(np.concatenate(rows)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(picked)), *docs.columns], ["shingle", *docs.schema.names])
+
+    texts = docs.join(sequences, "doc_id")
+    words = (F.octet_length("shingles") / 8 + SHINGLE_WORDS - 1).cast("long").alias("words")
+    sized = texts.select("doc_id", "class_id", words).checkpoint()
+    postings = texts.mapInPandas(spread, "shingle long, at int, doc_id long, class_id long")
+    held = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    shared = postings.drop("class_id").join(held.where("low != high").select("shingle", "n"), "shingle")
+    lists = shared.groupBy("doc_id").agg(F.collect_list(F.struct("n", "shingle", "at")).alias("shared"))
+    return lists.join(sized, "doc_id").mapInArrow(choose, "shingle long, doc_id long, class_id long, words long")
+
+
+def _links_between(docs: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
+    """Links ``(a, b)`` between the classes of ``docs (doc_id, class_id)`` that hold near copies of each other.
+
+    One link is enough to join two classes, so a 32nd of their pairs is aligned
+    first, and the rest follows only if none of these are near copies.
+    """
+    keys = _search_keys(docs, sequences, least).checkpoint()
+    # Classes meet before their documents do, so that the many documents of one class never meet each other.
+    classes = keys.select("shingle", "class_id").distinct()
+    met = classes.toDF("shingle", "class_a").join(classes.toDF("shingle", "class_b"), "shingle").where("class_a < class_b")
+    both = ["class_a", "class_b"]
+    side = lambda x: met.join(keys.toDF("shingle", x, f"class_{x}", f"words_{x}"), ["shingle", f"class_{x}"]).select(*both, x, f"words_{x}").distinct()
+    alike = F.least("words_a", "words_b") / F.greatest("words_a", "words_b") >= least
+    part = F.pmod(F.xxhash64("a", "b"), F.lit(32)).alias("part")
+    pairs = side("a").join(side("b"), both).where(alike).select(*both, "a", "b", part).checkpoint()
+    first = _linked(pairs.where("part = 0").select("a", "b", "part"), sequences, least).checkpoint()
+    joined = pairs.join(first, ["a", "b"], "left_semi").select(*both).distinct()
+    others = pairs.where("part > 0").join(joined, both, "left_anti").select("a", "b", "part")
+    return first.union(_linked(others, sequences, least))
+
+
 def near_links(members: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
-    """Links ``(a, b)`` that join near copies among ``members (bucket, doc_id)``.
+    """Links ``(a, b)`` that join all near copies among ``members (bucket, doc_id)`` into classes.
+
+    Near copies that share a bucket are always joined, by a link or a chain of links.
+    """
+    classes = components(_hub_links(members, sequences, least))
+    placed = members.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    mixed = placed.groupBy("bucket").agg((F.min("class_id") != F.max("class_id")).alias("mixed")).where("mixed")
+    docs = placed.join(mixed, "bucket", "left_semi").select("doc_id", "class_id").distinct().checkpoint()
+    return classes.toDF("a", "b").union(_links_between(docs, sequences, least))
+
+
+def _hub_links(members: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
+    """Links ``(a, b)`` between near copies among ``members (bucket, doc_id)`` and the hubs of their buckets.
 
     In each round, every member is aligned with its bucket's hub, the member
     with most company in all of its buckets.  Hubs and the members linked to
-    them leave the bucket.  A bucket is done once its hub is linked to nobody:
-    near copies left in it share other sketches too, whose buckets have other hubs.
+    them leave the bucket.  A bucket is done once its hub is linked to nobody.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
     degrees = members.join(sizes, "bucket").groupBy("doc_id").agg(F.sum("n").alias("degree"))

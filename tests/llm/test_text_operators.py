@@ -328,6 +328,24 @@ def test_near_copies_of_near_copies_are_found(spark):
     assert len(set(classes)) > 1
 
 
+def test_near_copies_are_linked_whoever_is_their_hub(spark):
+    """All documents share one bucket, whose hub is a near copy of none, or just of one half of a chain."""
+    base, other = prose(200).split(), prose(200).split()
+    parts = [base, ["new"] * 15 + base[15:], ["new"] * 40 + base[40:170] + ["old"] * 5 + base[175:], base[:60] + other, other, prose(100).split()]
+    texts = [" ".join(words) for words in parts]
+    shingles = [near_copies.labelled_shingles(t) for t in texts]
+    sequences = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(shingles)], "doc_id long, shingles binary")
+    near = {(i, j) for i in range(6) for j in range(i) if near_copies.similarity(shingles[i], shingles[j], 0.8) >= 0.8}
+    # The second and third text repeat shingles, the first does not.
+    assert near == {(1, 0), (2, 1)}
+    for hub in range(6):
+        # Company in a bucket of their own makes one document the hub.
+        members = [(0, i) for i in range(6)] + [(k, hub) for k in range(1, 9)]
+        links = near_copies.near_links(spark.createDataFrame(members, "bucket long, doc_id long"), sequences, 0.8)
+        classes = {r["id"]: r["class_id"] for r in near_copies.components(links).collect()}
+        assert [classes.get(i, i) for i in range(6)] == [0, 0, 0, 3, 4, 5], hub
+
+
 @pytest.mark.parametrize("texts", [[""], ["one text"], [*ODD, *SPECIAL, *(prose(rng.randint(1, 900)) for _ in range(60))]])
 def test_id_files_round_trip(spark, tmp_path, texts):
     path, name = f"file://{tmp_path}/ids", tokenizer("word_bpe_49k.json")
