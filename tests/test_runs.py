@@ -141,6 +141,25 @@ def test_partitioned_store_round_trip_and_dynamic_overwrite(spark, tmp_path):
     assert store.read_store(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_partitions_stay_in_one_file_when_there_are_many_rows(spark, tmp_path, monkeypatch):
+    """Small sizes stand for large tables: 40 partitions that together far exceed what a task should write."""
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "60000"}
+    before = {k: spark.conf.get(k) for k in settings}
+    monkeypatch.setattr(store, "WRITE_TASK_ROWS", 100)
+    names = F.concat(F.lit("f"), F.col("id") % 40).alias("source_file")
+    time = F.sha2(F.col("id").cast("string"), 256).alias("timestamp")
+    rows = spark.range(0, 4_000, 1, 8).select(names, time, F.lit(dt.date(2024, 3, 21)).alias("date")).checkpoint()
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        store.write_partitioned(rows, str(tmp_path / "store"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    files = [len([n for n in names if n.endswith(".parquet")]) for _, _, names in os.walk(tmp_path / "store" / "date=2024-03-21")]
+    assert sum(files) == 40 and spark.read.parquet(str(tmp_path / "store")).count() == 4_000
+
+
 def test_tolerant_read_skips_and_names_damaged_files(spark, tmp_path):
     path = str(tmp_path / "store")
     rows = [
