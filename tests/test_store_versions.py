@@ -113,6 +113,18 @@ def test_refresh_replaces_changed_files_only_wherever_it_stops(spark, tmp_path,
     assert again == {"edited.parquet": (True, False), "same.parquet": (True, False), "broken.parquet": (False, True)}
 
 
+def test_run_started_again_leaves_the_files_of_its_first_attempt_alone(spark, tmp_path):
+    path, day = str(tmp_path / "store"), dt.date(2024, 3, 21)
+    files = lambda: {os.path.join(d, n) for d, _, names in os.walk(f"{path}/rows") for n in names if n.endswith(".parquet")}
+    written = set()
+    for value in (1.0, 2.0):
+        row = ("f", "S", "2024-03-21T00:00:00", "ph", value, None, value, 0, day, None, None)
+        versions.commit(path, spark.createDataFrame([row], PROCESSED), "run")
+        assert written < files()
+        written = files()
+        assert [r.value for r in versions.read_current(spark, path).collect()] == [value]
+
+
 def test_recalibration_changes_its_types_once(spark, tmp_path):
     path = str(tmp_path / "store")
     checkpoint_root(spark)
