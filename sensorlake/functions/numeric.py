@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 # Java suffixes such as 1d) is not a number.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+_SPACE = " \t\n\x0b\f\r"
 
 
 def strip_text(col: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(_SPACE))
 
 
 def coerce_numeric(col) -> Column:
