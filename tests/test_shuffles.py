@@ -1,11 +1,39 @@
-"""How often jobs move and search the raw readings."""
+"""How often jobs move the raw readings, and what they hold in memory before they do.
+
+All readings are made up for the tests.
+"""
 
 from __future__ import annotations
 
 from sensorlake.functions.timeparse import parse_timestamp_micros
+from sensorlake.operators.resends import repeated_next_day
+from sensorlake.schemas import RAW_COLUMNS
+
+ROW = ("S1", "2024-03-21T00:00:00", "temperature", "1", "9", "v")
+
+
+def raw_rows(spark, *files: str):
+    return spark.createDataFrame([(f, *ROW) for f in files], ", ".join(f"{c} string" for c in ["source_file", *RAW_COLUMNS]))
+
+
+def plan_steps(df) -> list[str]:
+    """The physical plan from the result down to the tables."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
 def test_one_pattern_is_matched_per_time(spark):
     rows = spark.range(1).selectExpr("cast(id as string) as t").select(parse_timestamp_micros("t").alias("micros"))
     plan = rows._jdf.queryExecution().analyzed().toString().lower()
     assert plan.count("rlike") == 1 and "regexp" not in plan
+
+
+def test_resent_readings_are_moved_once(spark):
+    found = repeated_next_day(raw_rows(spark, "a_20240321.parquet", "b_20240322.parquet", "b_20240322.parquet", "c_20240324.parquet", "no day"))
+    moves = [s for s in plan_steps(found) if "Exchange hashpartitioning(" in s and "sensor_id" in s and "ReusedExchange" not in s]
+    assert len(moves) == 1
+    assert [tuple(r) for r in found.collect()] == [("a_20240321.parquet", "b_20240322.parquet", 1, 1)]
