@@ -5,8 +5,11 @@ All readings are made up for the tests.
 
 from __future__ import annotations
 
+import pytest
+
 from sensorlake.functions.timeparse import parse_timestamp_micros
 from sensorlake.operators.resends import repeated_next_day
+from sensorlake.plans import readings
 from sensorlake.schemas import RAW_COLUMNS
 
 ROW = ("S1", "2024-03-21T00:00:00", "temperature", "1", "9", "v")
@@ -37,3 +40,11 @@ def test_resent_readings_are_moved_once(spark):
     moves = [s for s in plan_steps(found) if "Exchange hashpartitioning(" in s and "sensor_id" in s and "ReusedExchange" not in s]
     assert len(moves) == 1
     assert [tuple(r) for r in found.collect()] == [("a_20240321.parquet", "b_20240322.parquet", 1, 1)]
+
+
+@pytest.mark.parametrize("job", [readings.duplicate_counts])
+def test_repeats_are_looked_for_within_series(spark, tmp_path, job):
+    raw_rows(spark, "a", "a", "b").write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    steps = plan_steps(job(spark, str(tmp_path)))
+    first = max(k for k, s in enumerate(steps) if "Aggregate" in s)
+    assert any("Exchange hashpartitioning(source_file" in s for s in steps[first:])
