@@ -42,7 +42,7 @@ def test_resent_readings_are_moved_once(spark):
     assert [tuple(r) for r in found.collect()] == [("a_20240321.parquet", "b_20240322.parquet", 1, 1)]
 
 
-@pytest.mark.parametrize("job", [readings.duplicate_counts, readings.distinct_rows, readings.raw_missing_shares])
+@pytest.mark.parametrize("job", [readings.distinct_rows, readings.duplicate_counts, readings.raw_missing_shares, readings.unparsed_values])
 def test_repeats_are_looked_for_within_series(spark, tmp_path, job):
     raw_rows(spark, "a", "a", "b").write.parquet(str(tmp_path / "sensor_readings.parquet"))
     steps = plan_steps(job(spark, str(tmp_path)))
