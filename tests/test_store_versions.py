@@ -19,6 +19,7 @@ from sensorlake.schemas import CALIBRATION, PROCESSED
 from sensorlake.session import checkpoint_root
 from sensorlake.sources import landing, versions
 from sensorlake.sources.landed_rows import read_landed
+from sensorlake.sources.store import write_partitioned
 from sensorlake.streaming.latest_stream import latest_readings, update_latest
 from sensorlake.streaming.store_stream import start_store_stream
 from tests import landing_fixture as fx
@@ -209,3 +210,22 @@ def test_latest_readings_do_not_depend_on_the_order_of_files(spark, tmp_path):
             for _ in range(2 if k == 1 else 1):
                 update_latest(spark.createDataFrame([file], landing.FOLDER_LISTING), path, spark.createDataFrame(PLAIN, CALIBRATION), f"batch-{k}")
         assert [tuple(r) for r in latest_readings(spark, path).collect()] == [("S1", "temperature", "2024-03-22T06:30:00", 4.0, 4.0, 0)]
+
+
+def test_a_partition_costs_one_new_file_and_lies_where_spark_puts_it(spark, tmp_path):
+    names = ["a.parquet", "b c+d.PARQUET", "50%=x#{1}[2]^'\"*?:\\y.parquet", "é.parquet"]
+    days = [dt.date(2024, 3, 21), dt.date(2024, 3, 22)]
+    made = [(n, "S1", f"{d}T0{i}:00:00", "t", float(i), None, 1.5, 0, d, None, None) for n in names for d in days for i in (2, 0, 1)]
+    rows = spark.createDataFrame(made, PROCESSED)
+    path, plain = str(tmp_path / "store"), str(tmp_path / "plain")
+    versions.commit(path, rows, "first")
+    assert rows_of(versions.read_current(spark, path)) == rows_of(rows)
+    write_partitioned(rows, plain)
+    (run,) = os.scandir(f"{path}/rows")
+    held = {os.path.relpath(at, run.path): files for at, _, files in os.walk(run.path) if files}
+    assert set(held) == {os.path.relpath(at, plain) for at, folders, _ in os.walk(plain) if not folders}
+    # Each further file, such as one of checksums, would take as long as the readings themselves.
+    assert {len(files) for files in held.values()} == {1}
+    for at, (file,) in held.items():
+        times = pq.read_table(f"{run.path}/{at}/{file}", partitioning=None)["timestamp"].to_pylist()
+        assert len(times) == 3 and times == sorted(times)
